@@ -45,3 +45,10 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
     return path.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Shared folder for the tables a job keeps about one source folder."""
+    import hashlib
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/adpulse/{job}/{key}"
