@@ -320,3 +320,60 @@ SELECT id, status, state,
        paid_timeline, paid_until
 FROM device
 """
+
+
+# --- device table changes ----------------------------------------------------------
+
+def _write_device_version(spark: SparkSession, root: str, job: str, device: DataFrame) -> DataFrame:
+    """Write a new version of the device table in the job's shared folder and
+    return it as stored."""
+    from adpulse.session import job_folder
+    from adpulse.sources.store import TableStore
+    store = TableStore(spark, job_folder(spark, job, root))
+    version = store.write("device", device)
+    return spark.read.schema(device.schema).parquet(store.path("device", version))
+
+
+def apply_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Sets each device's state from its latest observed state event (NULL
+    included), writes the new device table version and returns which
+    devices changed."""
+    from adpulse.operators.changes import apply_patches as patch, latest_state_changes
+    t = Tables(spark, root)
+    patched = patch(t.device, latest_state_changes(t.device_event))
+    stored = _write_device_version(spark, root, "device_patches", patched.drop("patched"))
+    flags = patched.select("id", "patched")
+    return stored.select("id", "state").join(flags, "id")
+
+
+def accept_ip_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accepts the new IP of every device showing IP Changed."""
+    from adpulse.operators.changes import accept_ip_changes as accept
+    stored = _write_device_version(spark, root, "device_ip_changes", accept(Tables(spark, root).device))
+    return stored.select("id", "ip_activated", "lead_ip_address", "date_ip_changed")
+
+
+def rekey_devices(spark: SparkSession, root: str, mapping: DataFrame) -> DataFrame:
+    """Moves devices by a mapping (old_id, new_id), writes the device table
+    (identities and info travel inside it, so they change together) and
+    returns id, status, state, cost, identity ids and lead of every device."""
+    from adpulse.operators.changes import device_keys, rekey_devices as rekey
+    result = rekey(Tables(spark, root).device, mapping)
+    stored = _write_device_version(spark, root, "device_rekey", result["device"])
+    return device_keys(stored)
+
+
+ALLOCATE_FREE_IDS_SQL = """
+SELECT CAST(p * 10 AS BIGINT) AS id FROM range(1000, 10000) t(p)
+WHERE p NOT IN (SELECT TRY_CAST(substr(CAST(id AS VARCHAR), 1, 4) AS INTEGER) FROM device
+                WHERE status = 1 AND TRY_CAST(substr(CAST(id AS VARCHAR), 1, 4) AS INTEGER) IS NOT NULL)
+"""
+
+APPLY_PATCHES_SQL = """
+WITH ev AS (SELECT DISTINCT id, vpn_id, created_at, state FROM device_event WHERE kind = 'state'),
+latest AS (SELECT vpn_id, state, true AS hit FROM (
+  SELECT *, row_number() OVER (PARTITION BY vpn_id ORDER BY created_at DESC, id DESC) AS rn FROM ev)
+  WHERE rn = 1)
+SELECT d.id, CASE WHEN l.hit THEN l.state ELSE d.state END AS state, coalesce(l.hit, false) AS patched
+FROM device d LEFT JOIN latest l ON l.vpn_id = d.id
+"""
