@@ -31,3 +31,21 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return load_table(self.spark, self.root, name)
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path for a file-stream source over table `name`: its folder, or a glob
+    naming the file when the table is stored as a single Parquet file."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+    """Table `name` as a stream with its declared schema, files in order."""
+    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+            .parquet(stream_path(spark, root, name)))
