@@ -383,31 +383,33 @@ def fleet_overview(device: DataFrame, device_event: DataFrame, account: DataFram
         *FLEET_OVERVIEW_COLUMNS)
 
 
-def fleet_dashboard(positioned_rows: DataFrame) -> DataFrame:
-    """One row per device from positioned fleet rows, with one slot per
-    account type. A slot holds the values of the device's highest identity
-    of that type and a story id -> domain map from all its rows with an
-    account. Positions are renumbered 1..n in order of first appearance."""
-    r = positioned_rows
+SLOTS_TYPE = ("map<string,struct<account_id:bigint,user_name:string,account_name:string,state:string,"
+              "code:int,domains:map<bigint,string>>>")
+DASHBOARD_METRICS = ["status_id", "isp", "location", "owner", "lead_ip", "uptime_pct", "uptime_lastday",
+                     "uptime_lastweek", "weekly_uptime_this", "weekly_uptime_last", "down_time", "paid_until",
+                     "score_percent"]
+
+
+def fleet_dashboard(device: DataFrame, device_event: DataFrame, account: DataFrame,
+                    as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """One row per live device with info: device metrics, a NULL grade (no
+    grade bands are configured) and one slot per account type. A slot holds
+    the values of the device's highest identity of that type and a story id
+    -> domain map from all its rows with an account; placeholders add no
+    domains. Devices are numbered 1..n in fleet report order (status id,
+    device id), which is the order of their first fleet row."""
+    rows = fleet_rows(device, device_event, account, as_of)
     e = slot_state_exprs(F.col("identity_account_id"), F.col("identity_status"),
                          F.col("identity_account_type"), F.col("account_type"),
                          F.col("account_suspended_at"), F.col("account_dormant_at"))
-    r = r.withColumn("slot_type", e["slot_type"]).withColumn("slot_state", e["state"]).withColumn(
-        "slot_code", e["code"])
-    metrics = ["status_id", "isp", "location", "owner", "lead_ip", "uptime_pct", "uptime_lastday",
-               "uptime_lastweek", "weekly_uptime_this", "weekly_uptime_last", "down_time",
-               "paid_until", "score_percent"]
-    per_device = r.groupBy("device_id").agg(
-        F.min("position").alias("first_position"),
-        *[F.first(m, ignorenulls=False).alias(m) for m in metrics])
-    typed = r.filter(F.col("slot_type").isNotNull() & F.col("identity_id").isNotNull())
+    typed = rows.filter(F.col("identity_id").isNotNull()).select(
+        "device_id", "identity_id", "account_id", "user_name", "account_name", "story_id", "domain",
+        e["slot_type"].alias("slot_type"), e["state"].alias("state"), e["code"].alias("code"),
+    ).filter(F.col("slot_type").isNotNull())
     slot_values = typed.groupBy("device_id", "slot_type").agg(
-        F.max_by(F.struct(F.col("account_id"), F.col("user_name"), F.col("account_name"),
-                          F.col("slot_state").alias("state"), F.col("slot_code").alias("code")),
-                 "identity_id").alias("v"))
-    story_domains = typed.filter(F.col("account_id").isNotNull() & F.col("story_id").isNotNull()) \
-        .groupBy("device_id", "slot_type", "story_id").agg(
-            F.max_by("domain", "position").alias("domain"))
+        F.max_by(F.struct("account_id", "user_name", "account_name", "state", "code"), "identity_id").alias("v"))
+    story_domains = typed.filter(F.col("account_id").isNotNull() & F.col("story_id").isNotNull()).groupBy(
+        "device_id", "slot_type", "story_id").agg(F.max("domain").alias("domain"))
     domain_maps = story_domains.groupBy("device_id", "slot_type").agg(
         F.map_from_entries(F.collect_list(F.struct("story_id", "domain"))).alias("domains"))
     slots = slot_values.join(domain_maps, ["device_id", "slot_type"], "left").select(
@@ -417,16 +419,15 @@ def fleet_dashboard(positioned_rows: DataFrame) -> DataFrame:
         .alias("slot"))
     slot_maps = slots.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot_type", "slot"))).alias("slots"))
-    out = per_device.join(slot_maps, "device_id", "left")
-    empty_slots = F.create_map().cast(
-        "map<string,struct<account_id:bigint,user_name:string,account_name:string,state:string,"
-        "code:int,domains:map<bigint,string>>>")
-    out = global_position(out, [F.col("first_position")])
-    return out.select(
-        "position", "device_id", *metrics[:1], "isp", "location", "owner", "lead_ip", "uptime_pct",
-        "uptime_lastday", "uptime_lastweek", "weekly_uptime_this", "weekly_uptime_last",
-        "down_time", "paid_until", "score_percent", F.lit(None).cast("string").alias("grade"),
-        F.coalesce("slots", empty_slots).alias("slots"))
+    metrics = rows.select("device_id", *DASHBOARD_METRICS).dropDuplicates(["device_id"])
+    out = metrics.join(slot_maps, "device_id", "left")
+    out = global_position(out, [F.col("status_id"), F.col("device_id")])
+    return out.select("position", "device_id", *DASHBOARD_METRICS[:-1], "score_percent",
+                      F.lit(None).cast("string").alias("grade"),
+                      F.coalesce("slots", F.create_map().cast(SLOTS_TYPE)).alias("slots")).select(
+        "position", "device_id", "status_id", "isp", "location", "owner", "lead_ip", "uptime_pct",
+        "uptime_lastday", "uptime_lastweek", "weekly_uptime_this", "weekly_uptime_last", "down_time",
+        "paid_until", "score_percent", "grade", "slots")
 
 
 def device_labels(fleet_devices: DataFrame, pinned: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ file_id. Per-file facts (date format, verdict) are aggregates joined back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -416,8 +417,10 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
     cells = reports.cells
     data = drop_non_data_rows(cells, reports.headers)
     normalized = normalize_vendor_columns(data, uploads, headers)
-    formats = infer_date_format(normalized, uploads)
-    dated = dated_rows(normalized, formats, uploads)
+    # Every output below reads the per-file formats and the dated rows, so
+    # both are computed once (dated rows spill to disk if needed).
+    formats = infer_date_format(normalized, uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    dated = dated_rows(normalized, formats, uploads).persist(StorageLevel.MEMORY_AND_DISK)
     rollup = daily_cost_rollup(dated)
     names = adgroup_names(adgroup, account)
     resolved = resolve_adgroups(rollup, names)
@@ -436,4 +439,11 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
         "formats": formats, "dated": dated, "rollup": rollup, "names": names,
         "resolved": resolved, "missing": missing, "manifest": manifest, "accepted": accepted,
         "cost": cost, "unmapped": unmapped, "headers": reports.headers, "reports": reports,
+        "cached": [formats, dated, reports.cells, reports.parsed],
     }
+
+
+def release(imported: dict[str, DataFrame]) -> None:
+    """Drop the cached intermediate tables of an import."""
+    for df in imported["cached"]:
+        df.unpersist()

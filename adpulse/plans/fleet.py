@@ -87,8 +87,7 @@ def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_dashboard(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    rows = ops.with_fleet_position(ops.fleet_rows(t.device, t.device_event, t.account))
-    return ops.fleet_dashboard(rows)
+    return ops.fleet_dashboard(t.device, t.device_event, t.account)
 
 
 def scope_rows(spark: SparkSession, root: str, viewer: Viewer | None = None) -> DataFrame:

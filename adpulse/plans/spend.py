@@ -85,20 +85,26 @@ def date_span(spark: SparkSession, root: str) -> DataFrame:
 def store_import(store: TableStore, r: dict[str, DataFrame]) -> None:
     """Write one import: per-upload cost rows (partitioned by date), the
     per-account summary upserted, dates added to the allocation queue,
-    quarantined lines of rejected files, then the manifest last."""
-    spark = r["cost"].sparkSession
-    cost = r["cost"]
-    store.write("cost_rows", cost, partition_by=["date"])
-    summary_schema = cost.select(*SUMMARY_COLUMNS).schema
-    stored = store.read_or_empty("cost_summary", summary_schema)
-    store.write("cost_summary", ops.upsert_summary(stored.select(*SUMMARY_COLUMNS),
-                                                   cost.select(*SUMMARY_COLUMNS)))
+    quarantined lines of rejected files, then the manifest last.
+
+    The manifest (one row per file) is cached before the writes because the
+    cost rows depend on it; later outputs read the cost rows back from the
+    written version instead of recomputing them.
+    """
+    from pyspark import StorageLevel
+    manifest = r["manifest"].persist(StorageLevel.MEMORY_AND_DISK)
+    version = store.write("cost_rows", r["cost"], partition_by=["date"])
+    cost = store.spark.read.parquet(store.path("cost_rows", version))
+    stored = store.read("cost_summary")
+    new_rows = cost.select(*SUMMARY_COLUMNS)
+    store.write("cost_summary", new_rows if stored is None else ops.upsert_summary(
+        stored.select(*SUMMARY_COLUMNS), new_rows))
     queue = store.read_or_empty("allocation_queue", QUEUE_SCHEMA)
     store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
-    rejected = r["manifest"].filter(F.col("status") == "rejected").select("file_id", "reasons")
+    rejected = manifest.filter(F.col("status") == "rejected").select("file_id", "reasons")
     store.write("quarantine", r["cells"].join(rejected, "file_id"))
-    store.write("manifest", r["manifest"])
-    del spark
+    store.write("manifest", manifest)
+    manifest.unpersist()
 
 
 def run_import(spark: SparkSession, root: str) -> TableStore:
@@ -107,7 +113,7 @@ def run_import(spark: SparkSession, root: str) -> TableStore:
     store = TableStore(spark, job_folder(spark, "cost_import", root))
     r = _import(spark, root)
     store_import(store, r)
-    r["reports"].unpersist()
+    ops.release(r)
     return store
 
 

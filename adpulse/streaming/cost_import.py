@@ -61,7 +61,7 @@ class BatchImporter:
         new_rows = cost.select(*SUMMARY_COLUMNS)
         self.store.write("cost_summary", new_rows if summary is None else ops.upsert_summary(
             summary.select(*SUMMARY_COLUMNS), new_rows))
-        r["reports"].unpersist()
+        ops.release(r)
         lines.unpersist()
 
 
