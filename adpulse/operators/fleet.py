@@ -398,11 +398,30 @@ def fleet_dashboard(device: DataFrame, device_event: DataFrame, account: DataFra
     -> domain map from all its rows with an account; placeholders add no
     domains. Devices are numbered 1..n in fleet report order (status id,
     device id), which is the order of their first fleet row."""
-    rows = fleet_rows(device, device_event, account, as_of)
+    live = device.filter((F.col("status") == 1) & F.col("cost").isNotNull())
+    sid = status_id_expr(as_of)
+    up = uptime_exprs(as_of)
+    scores = latest_score(device_event).select(F.col("vpn_id").alias("device_id"), "score_percent")
+    metrics = live.select(
+        F.col("id").alias("device_id"), sid.alias("status_id"), F.col("lead_isp").alias("isp"),
+        location_text("lead_city", "lead_state").alias("location"), F.col("lead_name").alias("owner"),
+        ipv4_to_string("lead_ip_address").alias("lead_ip"), up["uptime_pct"].alias("uptime_pct"),
+        "uptime_lastday", "uptime_lastweek", up["weekly_uptime_this"].alias("weekly_uptime_this"),
+        up["weekly_uptime_last"].alias("weekly_uptime_last"), downtime_expr(as_of).alias("down_time"),
+        "paid_until").join(scores, "device_id", "left")
+    identities = device_identities(live)
+    acc = account.select(
+        F.col("id").alias("identity_account_id"), F.col("id").alias("account_id"),
+        F.col("type").alias("account_type"), F.col("name").alias("account_name"),
+        owner_text("first_name", "last_name", "supplier_name").alias("user_name"),
+        F.col("suspended_at").alias("account_suspended_at"), F.col("dormant_at").alias("account_dormant_at"),
+        F.explode_outer("stories").alias("s"),
+    ).select("*", F.col("s.story_id").alias("story_id"), domain_text(F.col("s.domain")).alias("domain")).drop("s")
+    rows = identities.join(acc, "identity_account_id", "left")
     e = slot_state_exprs(F.col("identity_account_id"), F.col("identity_status"),
                          F.col("identity_account_type"), F.col("account_type"),
                          F.col("account_suspended_at"), F.col("account_dormant_at"))
-    typed = rows.filter(F.col("identity_id").isNotNull()).select(
+    typed = rows.select(
         "device_id", "identity_id", "account_id", "user_name", "account_name", "story_id", "domain",
         e["slot_type"].alias("slot_type"), e["state"].alias("state"), e["code"].alias("code"),
     ).filter(F.col("slot_type").isNotNull())
@@ -419,7 +438,6 @@ def fleet_dashboard(device: DataFrame, device_event: DataFrame, account: DataFra
         .alias("slot"))
     slot_maps = slots.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot_type", "slot"))).alias("slots"))
-    metrics = rows.select("device_id", *DASHBOARD_METRICS).dropDuplicates(["device_id"])
     out = metrics.join(slot_maps, "device_id", "left")
     out = global_position(out, [F.col("status_id"), F.col("device_id")])
     return out.select("position", "device_id", *DASHBOARD_METRICS[:-1], "score_percent",
