@@ -376,3 +376,89 @@ latest AS (SELECT vpn_id, state, true AS hit FROM (
 SELECT d.id, CASE WHEN l.hit THEN l.state ELSE d.state END AS state, coalesce(l.hit, false) AS patched
 FROM device d LEFT JOIN latest l ON l.vpn_id = d.id
 """
+
+_STATUS_ID = DEVICE_STATUS_SQL[DEVICE_STATUS_SQL.index("CAST(CASE"):DEVICE_STATUS_SQL.index("AS status_id")]
+_DOWN_TIME = DOWNTIME_HOURS_SQL[DOWNTIME_HOURS_SQL.index("CAST(CASE"):DOWNTIME_HOURS_SQL.index("AS down_time")]
+
+FLEET_ROWS_SQL = f"""
+WITH dev AS (
+  SELECT d.*, {_STATUS_ID} AS status_id, {_DOWN_TIME} AS down_time FROM device d
+  WHERE status = 1 AND cost IS NOT NULL
+), ratios AS ({UPTIME_RATIOS_SQL}),
+score AS ({LATEST_SCORE_SQL}),
+ids AS (SELECT id AS device_id, unnest(identities) AS i FROM dev),
+acc AS (SELECT a.*, unnest(CASE WHEN len(stories) = 0 THEN [NULL] ELSE stories END) AS s FROM account a)
+SELECT DISTINCT d.id AS device_id, d.status_id,
+       ['Resetting','Activating','Activated, Needs Components','Down','Down','VPN Issues',
+        'Tech Support','IP Changed','Activated','Shipped','Returning','Unreachable','Killing',
+        'Ready','Returned','Reuse','Collections','Lost',''][d.status_id + 1] AS status_name,
+       d.down_time, r.uptime_pct, r.weekly_uptime_this, r.weekly_uptime_last,
+       d.lead_city || ', ' || d.lead_state AS location, d.lead_name AS owner, d.lead_isp AS isp,
+       CASE WHEN d.lead_ip_address BETWEEN 0 AND 4294967295 THEN concat_ws('.', d.lead_ip_address // 16777216 % 256,
+            d.lead_ip_address // 65536 % 256, d.lead_ip_address // 256 % 256, d.lead_ip_address % 256) END AS lead_ip,
+       d.paid_until, sc.score_percent,
+       x.i.id AS identity_id, x.i.account_type AS identity_account_type, x.i.status AS identity_status,
+       a.id AS account_id, a.type AS account_type, a.name AS account_name,
+       a.first_name || ' ' || a.last_name || ' (' || a.supplier_name || ')' AS user_name,
+       a.s.account_story_id AS account_story_id, replace(a.s.domain, '.com', '') AS domain,
+       a.supplier_id AS account_supplier_id, a.user_id AS account_user_id
+FROM dev d
+JOIN ratios r ON r.id = d.id
+LEFT JOIN score sc ON sc.vpn_id = d.id
+LEFT JOIN ids x ON x.device_id = d.id
+LEFT JOIN acc a ON a.id = x.i.account_id
+"""
+
+FLEET_POSITIONED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY status_id, device_id, identity_id NULLS FIRST,
+                                     account_story_id NULLS FIRST) AS INTEGER) AS position, *
+FROM ({FLEET_ROWS_SQL})
+"""
+
+FLEET_OVERVIEW_SQL = f"""
+SELECT position, device_id, status_id, status_name, down_time, uptime_pct, weekly_uptime_this,
+       weekly_uptime_last, location, owner, isp, lead_ip, paid_until, score_percent, identity_id,
+       identity_account_type, identity_status, account_id, account_type, account_name, user_name,
+       account_story_id, domain
+FROM ({FLEET_POSITIONED_SQL})
+"""
+
+SCOPE_ROWS_SQL = f"""
+SELECT position, device_id, account_id FROM ({FLEET_POSITIONED_SQL})
+WHERE account_id IS NOT NULL AND account_supplier_id = 31
+"""
+
+DEVICE_LABELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY label, id) AS INTEGER) AS position, id, label FROM (
+  SELECT id, CAST(id AS VARCHAR) || ' | ' || coalesce(lead_city || ', ' || lead_state, '') AS label
+  FROM device WHERE status = 1 AND cost IS NOT NULL)
+"""
+
+ACCOUNT_SLOT_STATE_SQL = """
+WITH ids AS (SELECT id AS device_id, unnest(identities) AS i FROM device)
+SELECT x.device_id, x.i.id AS identity_id,
+       CASE WHEN x.i.account_id IS NULL THEN x.i.account_type ELSE a.type END AS slot_type,
+       CASE WHEN x.i.account_id IS NULL THEN 'placeholder' WHEN a.suspended_at IS NOT NULL THEN 'suspended'
+            WHEN a.dormant_at IS NOT NULL THEN 'dormant' ELSE 'ready' END AS state,
+       CAST(CASE WHEN x.i.account_id IS NULL THEN
+            CASE WHEN x.i.status IN ('reclaiming', 'reclaimed') THEN 20 ELSE 10 END END AS INTEGER) AS code
+FROM ids x LEFT JOIN account a ON a.id = x.i.account_id
+"""
+
+UPTIME_BAND_SQL = f"""
+SELECT id, CASE WHEN uptime_pct IS NULL OR uptime_pct = 0 THEN 'none' WHEN uptime_pct >= 0.9 THEN 'good'
+                ELSE 'bad' END AS band
+FROM ({UPTIME_RATIOS_SQL})
+"""
+
+ACCEPT_IP_CHANGES_SQL = f"""
+WITH st AS ({DEVICE_STATUS_SQL}),
+t AS (SELECT d.id, d.ip_lastcall, d.vpn_lead_id FROM device d JOIN st ON st.id = d.id WHERE st.status_id = 7),
+leads AS (SELECT vpn_lead_id, arg_max(ip_lastcall, id) AS ip FROM t WHERE vpn_lead_id IS NOT NULL
+          GROUP BY vpn_lead_id)
+SELECT d.id,
+       CASE WHEN t.id IS NOT NULL THEN t.ip_lastcall ELSE d.ip_activated END AS ip_activated,
+       CASE WHEN l.vpn_lead_id IS NOT NULL THEN l.ip ELSE d.lead_ip_address END AS lead_ip_address,
+       CASE WHEN t.id IS NOT NULL THEN {_NOW} ELSE d.date_ip_changed END AS date_ip_changed
+FROM device d LEFT JOIN t ON t.id = d.id LEFT JOIN leads l ON l.vpn_lead_id = d.vpn_lead_id
+"""
