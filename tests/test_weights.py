@@ -104,3 +104,33 @@ def test_pure_addition_is_a_change(spark):
         schema)
     got = {r.submission_id: r.status for r in wt.changed_weight_sets(df).collect()}
     assert got == {1: "applied", 2: "applied", 3: "unchanged", 4: "rejected"}
+
+
+def test_keyword_list_matches_sequential_replay(spark, case):
+    root, (_, current, history) = case
+    latest_by_map = {}
+    for h in history:
+        replaced_by, at, m = h[0], h[1], h[2]
+        if m not in latest_by_map or (at, replaced_by) > latest_by_map[m][0]:
+            latest_by_map[m] = ((at, replaced_by), [])
+    for h in history:
+        m = h[2]
+        if latest_by_map[m][0] == (h[1], h[0]):
+            latest_by_map[m][1].append(h)
+    # Only the snapshot replaced by the map's current set counts.
+    current_sub = {x[0]: x[3] for x in current}
+    want = []
+    by_map = {}
+    for x in current:
+        by_map.setdefault(x[0], []).append(x)
+    for m, rows in by_map.items():
+        snap = {}
+        key, snap_rows = latest_by_map.get(m, (None, []))
+        if key is not None and key[1] == current_sub[m]:
+            for h in sorted(snap_rows, key=lambda h: h[3]):
+                snap.setdefault((h[5], h[6]), h[4] - h[3] + 1)
+        ordered = sorted(rows, key=lambda x: (x[5], -(x[2] - x[1] + 1), x[6].encode("utf-8"), x[1]))
+        for i, x in enumerate(ordered, start=1):
+            want.append((m, i, x[5], x[6], x[2] - x[1] + 1, x[7], snap.get((x[5], x[6]))))
+    got = sorted(tuple(r) for r in plans.list_keyword_weights(spark, root).collect())
+    assert got == sorted(want)
