@@ -126,3 +126,22 @@ def test_last_check_time_examples(spark):
         r = ops.last_check_time(df, as_of=int(now.timestamp())).collect()[0]
         assert r.last_check.strftime("%H:%M") == want
         assert r.last_check_text.endswith("PDT")
+
+
+def test_rekey_moves_devices_and_rejects_clashes(spark):
+    from adpulse.operators.changes import device_keys, rekey_devices
+    ident = lambda i: (i, 100, "bing", "ready")
+    rows = [device_row(10, state="Reuse", vpn_lead_id=7, cost=Decimal("5"), identities=[ident(2), ident(1)]),
+            device_row(20, state="Reuse", cost=Decimal("5")),
+            device_row(25, state="Ready", cost=Decimal("1"))]
+    mapping = spark.createDataFrame([(10, 15), (20, 25)], "old_id long, new_id long")
+    out = rekey_devices(spark.createDataFrame(rows, DEVICE), mapping)
+    got = {r.id: (r.status, r.state, r.cost, r.identity_ids, r.vpn_lead_id)
+           for r in device_keys(out["device"]).collect()}
+    assert got == {
+        10: (1, "Ready", Decimal("0.0000"), [], None),
+        15: (0, "Reuse", Decimal("5.0000"), [1, 2], 7),
+        20: (1, "Reuse", Decimal("5.0000"), [], None),
+        25: (1, "Ready", Decimal("1.0000"), [], None),
+    }
+    assert [(r.old_id, r.new_id) for r in out["rejected"].collect()] == [(20, 25)]

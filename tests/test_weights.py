@@ -134,3 +134,33 @@ def test_keyword_list_matches_sequential_replay(spark, case):
             want.append((m, i, x[5], x[6], x[2] - x[1] + 1, x[7], snap.get((x[5], x[6]))))
     got = sorted(tuple(r) for r in plans.list_keyword_weights(spark, root).collect())
     assert got == sorted(want)
+
+
+def test_lookup_terms_are_form_encoded(spark, root):
+    from urllib.parse import quote
+    listed = plans.list_keyword_weights(spark, root).collect()
+    want = {}
+    for r in sorted(listed, key=lambda r: (r.map_master_id, r.position)):
+        terms = want.setdefault(r.map_master_id, [])
+        if r.keyword not in terms:
+            terms.append(r.keyword)
+    encode = lambda s: quote(s, safe="-_.").replace("%20", "+")
+    got = {r.map_master_id: r.terms for r in plans.keyword_lookup_terms(spark, root).collect()}
+    assert got == {m: encode("\r\n".join(t)) for m, t in want.items()}
+
+
+def test_known_keywords_keep_their_ids(spark, root):
+    import pyarrow.parquet as pq
+    known = {}
+    for f in pq.read_table(f"{root}/click_summary_revkw.parquet").to_pylist():
+        if f["rev_keyword"] is not None:
+            known[f["rev_keyword"]] = min(known.get(f["rev_keyword"], f["rev_keyword_id"]), f["rev_keyword_id"])
+    rows = plans.encode_keywords(spark, root).collect()
+    ids = [r.keyword_id for r in rows]
+    assert len(ids) == len(set(ids))
+    top = max(known.values())
+    for r in rows:
+        if r.keyword in known:
+            assert (r.keyword_id, r.is_new) == (known[r.keyword], False)
+        else:
+            assert r.is_new and r.keyword_id > top
