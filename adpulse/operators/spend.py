@@ -280,8 +280,10 @@ def daily_cost_rollup(dated: DataFrame) -> DataFrame:
     max(impressions, 1) without clicks, 1 without both; rows with no or a 0
     score are skipped."""
     rows = dated.filter("valid_date")
-    weight = F.coalesce(F.greatest(F.col("clicks"), F.lit(1)), F.greatest(F.col("impressions"), F.lit(1)),
-                        F.lit(1))
+    # greatest() skips NULLs, so the fall-backs are explicit.
+    weight = (F.when(F.col("clicks").isNotNull(), F.greatest(F.col("clicks"), F.lit(1)))
+              .when(F.col("impressions").isNotNull(), F.greatest(F.col("impressions"), F.lit(1)))
+              .otherwise(F.lit(1)))
     scored = F.col("qs").isNotNull() & (F.col("qs") != 0)
     agg = rows.groupBy("file_id", F.col("date_value").alias("date"), "campaign_name", "adgroup_name").agg(
         F.max("account_id").alias("account_id"), F.max("date_epoch").alias("date_epoch"),

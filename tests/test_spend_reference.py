@@ -1,0 +1,44 @@
+"""The Spark spend import against the file-by-file Python import."""
+
+import pyarrow.parquet as pq
+import pytest
+
+from adpulse.operators import spend as ops
+from adpulse.sources.tables import Tables
+from tests.conftest import data_root
+from tests.spend_reference import import_files
+
+
+def _round(v):
+    return round(v, 9) if isinstance(v, float) else v
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
+def both(request, spark):
+    root = data_root(request.param)
+    read = lambda n: pq.read_table(f"{root}/{n}.parquet").to_pylist()
+    lines = {(r["file_id"], r["line_no"]): r for r in read("cost_report_line")}
+    want = import_files(list(lines.values()), read("adgroup"), read("account"))
+    t = Tables(spark, root)
+    got = ops.import_all(t.cost_report_line, t.adgroup, t.account)
+    yield want, got
+    ops.release(got)
+
+
+def test_manifest(both):
+    want, got = both
+    rows = {r.file_id: (r.account_id, r.vendor, r.status, list(r.reasons), r.format, r.guessed, r.min_date,
+                        r.max_date) for r in got["manifest"].collect()}
+    assert rows == {k: (v[0], v[1], v[2], v[3], v[4], v[5], v[6], v[7]) for k, v in want["manifest"].items()}
+
+
+def test_cost_rows(both):
+    want, got = both
+    rows = sorted((tuple(_round(x) for x in r) for r in got["cost"].collect()), key=repr)
+    assert rows == sorted((tuple(_round(x) for x in r) for r in want["cost"]), key=repr)
+
+
+def test_invalid_dates(both):
+    want, got = both
+    rows = sorted(tuple(r) for r in ops.invalid_date_rows(got["dated"]).collect())
+    assert rows == sorted(want["invalid"])
