@@ -145,3 +145,21 @@ def test_rekey_moves_devices_and_rejects_clashes(spark):
         25: (1, "Ready", Decimal("1.0000"), [], None),
     }
     assert [(r.old_id, r.new_id) for r in out["rejected"].collect()] == [(20, 25)]
+
+
+def test_append_with_ids_is_admin_only_and_unique(spark):
+    import pytest
+    from adpulse.operators.access import Viewer
+    from adpulse.operators.changes import append_with_ids
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    # Made-up lead names for the test.
+    new = spark.createDataFrame([(None, "c"), (None, "d"), (None, "c")], "id long, name string")
+    with pytest.raises(PermissionError):
+        append_with_ids(table, new, ["name"], "id", Viewer(role="supervisor"))
+    out = append_with_ids(table, new.drop("id"), ["name"], "id", Viewer(role="admin")).collect()
+    ids = {}
+    for r in out:
+        ids.setdefault(r.name, set()).add(r.id)
+    assert ids["a"] == {1} and ids["b"] == {2}
+    assert len(ids["c"]) == 1 and ids["c"] != ids["d"]
+    assert len(out) == 4
