@@ -353,7 +353,7 @@ def unmapped_sample(unmapped: DataFrame, size: int = UNMAPPED_SAMPLE_SIZE) -> Da
 
 def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataFrame,
                     normalized: DataFrame, dated: DataFrame, formats: DataFrame,
-                    vendors: list[str] | None = None) -> DataFrame:
+                    vendors: list[str] | None = None, oversized: DataFrame | None = None) -> DataFrame:
     """One verdict per file: reasons in a fixed order, status, vendor, date
     format and the span of valid dates (NULL for rejected files)."""
     vendors = vendors or list(VENDOR_HEADERS)
@@ -365,6 +365,8 @@ def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataF
          .join(missing.select("file_id", F.lit(True).alias("has_missing")), "file_id", "left")
          .join(bad_numbers, "file_id", "left").join(date_stats, "file_id", "left")
          .join(formats, "file_id", "left"))
+    if oversized is not None:
+        j = j.join(oversized.select("file_id", F.lit(True).alias("too_big")).distinct(), "file_id", "left")
     checks = {
         "unknown_vendor": ~F.coalesce(F.col("account_type").isin(*vendors), F.lit(False)),
         "no_header": F.col("has_header").isNull(),
@@ -373,7 +375,11 @@ def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataF
         "bad_date": F.coalesce(F.col("n_bad") > 0, F.lit(False)),
         "no_rows": F.coalesce(F.col("n_ok"), F.lit(0)) == 0,
     }
-    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]), lambda x: x.isNotNull())
+    names = list(REASONS)
+    if oversized is not None:
+        checks["too_many_rows"] = F.col("too_big").isNotNull()
+        names.insert(1, "too_many_rows")
+    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in names]), lambda x: x.isNotNull())
     rejected = F.size(reasons) > 0
     return j.select(
         "file_id", "account_id", F.col("account_type").alias("vendor"),
@@ -412,12 +418,36 @@ def upsert_summary(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFrame,
                headers: dict[str, dict[str, str]] | None = None) -> dict[str, DataFrame]:
-    """The whole import as named DataFrames sharing one plan."""
-    headers = headers or VENDOR_HEADERS
-    uploads = upload_records(cost_report_line)
+    """The whole import of text reports as named DataFrames sharing one plan."""
     reports = ParsedReports(cost_report_line)
-    cells = reports.cells
-    data = drop_non_data_rows(cells, reports.headers)
+    out = import_parsed(reports.cells, reports.headers, upload_records(cost_report_line), adgroup, account,
+                        headers)
+    out["reports"] = reports
+    out["cached"] += [reports.cells, reports.parsed]
+    return out
+
+
+def import_workbooks(files: DataFrame, uploads: DataFrame, adgroup: DataFrame, account: DataFrame,
+                     headers: dict[str, dict[str, str]] | None = None,
+                     max_rows: int | None = None) -> dict[str, DataFrame]:
+    """The import of workbook uploads: `files` (file_id, content) and their
+    upload records `uploads` (file_id, account_id, account_type,
+    account_timezone, date_format). Sheets over the row cap are rejected with
+    reason 'too_many_rows'."""
+    from adpulse.sources.report_sheets import MAX_SHEET_ROWS, read_report_sheets
+    sheets = read_report_sheets(files, max_rows or MAX_SHEET_ROWS)
+    cells = sheets["cells"].persist(StorageLevel.MEMORY_AND_DISK)
+    out = import_parsed(cells, sheets["headers"], uploads, adgroup, account, headers, sheets["oversized"])
+    out["cached"].append(cells)
+    return out
+
+
+def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame, adgroup: DataFrame,
+                  account: DataFrame, headers: dict[str, dict[str, str]] | None = None,
+                  oversized: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Checks, dates, rollup, names and verdicts over header-keyed cells."""
+    headers = headers or VENDOR_HEADERS
+    data = drop_non_data_rows(cells, header_rows)
     normalized = normalize_vendor_columns(data, uploads, headers)
     # Every output below reads the per-file formats and the dated rows, so
     # both are computed once (dated rows spill to disk if needed).
@@ -426,10 +456,10 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
     rollup = daily_cost_rollup(dated)
     names = adgroup_names(adgroup, account)
     resolved = resolve_adgroups(rollup, names)
-    missing = missing_required_columns(reports.headers, uploads, headers)
-    headers_found = reports.headers.select("file_id")
+    missing = missing_required_columns(header_rows, uploads, headers)
+    headers_found = header_rows.select("file_id")
     manifest = import_manifest(uploads, headers_found, missing, normalized, dated, formats,
-                               list(headers))
+                               list(headers), oversized)
     accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
     cost = rollup.join(accepted, "file_id", "left_semi").join(
         resolved, ["account_id", "campaign_name", "adgroup_name"], "left").select(
@@ -440,8 +470,8 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
         "uploads": uploads, "cells": cells, "data": data, "normalized": normalized,
         "formats": formats, "dated": dated, "rollup": rollup, "names": names,
         "resolved": resolved, "missing": missing, "manifest": manifest, "accepted": accepted,
-        "cost": cost, "unmapped": unmapped, "headers": reports.headers, "reports": reports,
-        "cached": [formats, dated, reports.cells, reports.parsed],
+        "cost": cost, "unmapped": unmapped, "headers": header_rows,
+        "cached": [formats, dated],
     }
 
 

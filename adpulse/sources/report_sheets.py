@@ -1,0 +1,130 @@
+"""Vendor spend reports uploaded as workbooks (.xlsx).
+
+Workbooks arrive as binary files, one per row (file_id, content), e.g. from
+Spark's `binaryFile` source. Each workbook is decoded where it lies, inside
+a task (`mapInPandas`), with the standard library's zip and XML readers:
+only the first sheet is read, cell values become text (date-formatted
+numbers become ISO dates), and each sheet row becomes one (file_id, line_no,
+fields) row. Header detection and keying then run as Spark expressions:
+the header is the first row whose second column is filled. Sheets over the
+row cap are reported instead of read (text reports have no cap).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+
+from adpulse.sources.report_csv import keyed_cells, strip_ws
+
+MAX_SHEET_ROWS = 10_000
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Built-in number formats that show dates (ECMA-376 ids).
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+_EXCEL_EPOCH = dt.date(1899, 12, 30)
+
+SHEET_ROWS = StructType([
+    StructField("file_id", LongType()), StructField("line_no", IntegerType()),
+    StructField("fields", ArrayType(StringType())), StructField("oversized", BooleanType()),
+])
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + ord(ch) - 64
+    return n - 1
+
+
+def _is_date_format(code: str) -> bool:
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code)
+    return bool(re.search(r"[dmyDMY]", plain))
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+
+
+def sheet_rows(content: bytes) -> list[list[str]]:
+    """Rows of the first sheet of an .xlsx workbook as lists of text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        first = wb.find("m:sheets/m:sheet", _NS)
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels if r.get("Id") == first.get(_REL))
+        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml"))]
+        date_styles = set()
+        if "xl/styles.xml" in names:
+            styles = ElementTree.fromstring(z.read("xl/styles.xml"))
+            custom = {int(f.get("numFmtId")): f.get("formatCode", "")
+                      for f in styles.findall("m:numFmts/m:numFmt", _NS)}
+            for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)):
+                fid = int(xf.get("numFmtId", "0"))
+                if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
+                    date_styles.add(i)
+        sheet = ElementTree.fromstring(z.read(path))
+    rows = []
+    for row in sheet.iterfind("m:sheetData/m:row", _NS):
+        values: dict[int, str] = {}
+        for c in row.iterfind("m:c", _NS):
+            kind, v = c.get("t"), c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = _text(c)
+            elif v is None:
+                text = ""
+            elif kind in (None, "n") and int(c.get("s", "0")) in date_styles:
+                serial = float(v.text)
+                text = (_EXCEL_EPOCH + dt.timedelta(days=int(serial))).isoformat()
+            else:
+                text = v.text or ""
+            values[_column_index(c.get("r"))] = text
+        if values:
+            rows.append([values.get(i, "") for i in range(max(values) + 1)])
+        else:
+            rows.append([])
+    return rows
+
+
+def _decode(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for file_id, content in zip(batch["file_id"], batch["content"]):
+            rows = sheet_rows(bytes(content))
+            if len(rows) > max_rows:
+                out.append((int(file_id), 0, [], True))
+                continue
+            out += [(int(file_id), i + 1, r, False) for i, r in enumerate(rows)]
+        yield pd.DataFrame(out, columns=["file_id", "line_no", "fields", "oversized"])
+
+
+def read_report_sheets(files: DataFrame, max_rows: int = MAX_SHEET_ROWS) -> dict[str, DataFrame]:
+    """(file_id, content) workbooks -> {"cells": (file_id, line_no, cells),
+    "oversized": (file_id)} with cells keyed by the header row (the first row
+    whose second column is filled)."""
+    decoded = files.select("file_id", "content").mapInPandas(lambda it: _decode(it, max_rows), SHEET_ROWS)
+    oversized = decoded.filter("oversized").select("file_id")
+    rows = decoded.filter(~F.col("oversized")).select("file_id", "line_no", "fields")
+    filled = (F.size("fields") >= 2) & (strip_ws(F.get(F.col("fields"), 1)) != "")
+    headers = rows.filter(filled).groupBy("file_id").agg(
+        F.min_by(F.struct("line_no", "fields"), "line_no").alias("h")).select(
+        "file_id", F.col("h.line_no").alias("header_line_no"), F.transform("h.fields", strip_ws).alias("header"))
+    body = rows.join(headers, "file_id").filter(F.col("line_no") > F.col("header_line_no"))
+    cells = body.select("file_id", "line_no", keyed_cells(F.col("header"), F.col("fields")).alias("cells"))
+    return {"cells": cells, "oversized": oversized, "headers": headers}

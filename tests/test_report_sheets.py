@@ -1,0 +1,83 @@
+"""Workbook reports: a small .xlsx written here (made-up report content)."""
+
+import io
+import zipfile
+
+from adpulse.sources.report_sheets import read_report_sheets, sheet_rows
+
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def workbook(rows_xml: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {MAIN} {REL}><sheets>'
+                   '<sheet name="Report" sheetId="1" r:id="rId1"/><sheet name="Other" sheetId="2" r:id="rId2"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {MAIN}><si><t>Gregorian date</t></si><si><t>Spend</t></si>'
+                   '<si><r><t>Camp</t></r><r><t>aign name</t></r></si><si><t>Ad group</t></si></sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet {MAIN}><numFmts count="1">'
+                   '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts><cellXfs count="3">'
+                   '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {MAIN}><sheetData>{rows_xml}</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet {MAIN}><sheetData/></worksheet>')
+    return buf.getvalue()
+
+
+ROWS = (
+    '<row r="1"><c r="A1" t="inlineStr"><is><t>Ad group performance</t></is></c></row>'
+    '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>2</v></c><c r="C2" t="s"><v>3</v></c>'
+    '<c r="D2" t="s"><v>1</v></c></row>'
+    '<row r="3"><c r="A3" s="1"><v>42125</v></c><c r="B3" t="inlineStr"><is><t>Camp A</t></is></c>'
+    '<c r="C3" t="inlineStr"><is><t> g1 </t></is></c><c r="D3"><v>12.5</v></c></row>'
+    '<row r="4"><c r="A4" s="2"><v>42126</v></c><c r="B4" t="inlineStr"><is><t>Camp A</t></is></c>'
+    '<c r="D4"><v>3</v></c></row>'
+)
+
+
+def test_first_sheet_values_and_dates():
+    rows = sheet_rows(workbook(ROWS))
+    assert rows[0] == ["Ad group performance"]
+    assert rows[1] == ["Gregorian date", "Campaign name", "Ad group", "Spend"]
+    assert rows[2] == ["2015-05-01", "Camp A", " g1 ", "12.5"]
+    assert rows[3] == ["2015-05-02", "Camp A", "", "3"]
+
+
+def test_sheets_become_keyed_cells(spark):
+    files = spark.createDataFrame([(1, workbook(ROWS))], "file_id long, content binary")
+    out = read_report_sheets(files)
+    cells = {r.line_no: dict(r.cells) for r in out["cells"].collect()}
+    assert cells[3] == {"Gregorian date": "2015-05-01", "Campaign name": "Camp A", "Ad group": "g1", "Spend": "12.5"}
+    assert cells[4]["Spend"] == "3"
+    assert out["oversized"].count() == 0
+
+
+def test_row_cap(spark):
+    files = spark.createDataFrame([(1, workbook(ROWS))], "file_id long, content binary")
+    out = read_report_sheets(files, max_rows=3)
+    assert [r.file_id for r in out["oversized"].collect()] == [1]
+    assert out["cells"].count() == 0
+
+
+def test_workbook_import(spark):
+    from adpulse.operators import spend
+    from adpulse.schemas import ACCOUNT, ADGROUP
+    files = spark.createDataFrame([(1, workbook(ROWS)), (2, workbook(ROWS))], "file_id long, content binary")
+    uploads = spark.createDataFrame([(1, 9, "bing", None, None), (2, 9, "bing", None, None)],
+                                    "file_id long, account_id long, account_type string, "
+                                    "account_timezone string, date_format string")
+    r = spend.import_workbooks(files.filter("file_id = 1"), uploads, spark.createDataFrame([], ADGROUP),
+                               spark.createDataFrame([], ACCOUNT))
+    m = {x.file_id: (x.status, x.format) for x in r["manifest"].collect()}
+    assert m[1] == ("accepted", "Y-m-d")
+    assert {(x.adgroup_name, str(x.cost)) for x in r["cost"].collect()} == {("g1", "12.5000"), ("", "3.0000")}
+    spend.release(r)
+    capped = spend.import_workbooks(files, uploads, spark.createDataFrame([], ADGROUP),
+                                    spark.createDataFrame([], ACCOUNT), max_rows=3)
+    m = {x.file_id: x.reasons for x in capped["manifest"].collect()}
+    assert m[1][:2] == ["too_many_rows", "no_header"]
