@@ -552,3 +552,15 @@ def fleet_loss_rate(device: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("devices"))
     hundredths = F.coalesce(div_round_half_away(F.col("lost") * 100, F.col("devices")), F.lit(0))
     return agg.select((hundredths.cast("decimal(20,0)") / 100).cast("decimal(4,2)").alias("loss"), "devices")
+
+
+def device_state_durations(state_log: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Seconds each device spent in each state: a logged state lasts until
+    the device's next logged change, the last one until `as_of`."""
+    w = Window.partitionBy("vpn_id").orderBy("created_at", "event_id")
+    start = epoch_seconds("created_at")
+    spans = state_log.select("vpn_id", "state", start.alias("start"),
+                             F.lead(start).over(w).alias("next_start"))
+    seconds = F.greatest(F.coalesce(F.col("next_start"), F.lit(as_of)) - F.col("start"), F.lit(0))
+    return spans.groupBy("vpn_id", "state").agg(
+        F.sum(seconds).cast("long").alias("seconds"), F.count(F.lit(1)).alias("entries"))

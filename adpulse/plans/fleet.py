@@ -462,3 +462,21 @@ SELECT d.id,
        CASE WHEN t.id IS NOT NULL THEN {_NOW} ELSE d.date_ip_changed END AS date_ip_changed
 FROM device d LEFT JOIN t ON t.id = d.id LEFT JOIN leads l ON l.vpn_lead_id = d.vpn_lead_id
 """
+
+
+def device_state_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time per device and state from the state-change log, as of 2027-01-01."""
+    log = ops.state_transitions(Tables(spark, root).device_event)
+    return ops.device_state_durations(log)
+
+
+DEVICE_STATE_DURATIONS_SQL = f"""
+WITH log AS ({STATE_TRANSITIONS_SQL}),
+spans AS (
+  SELECT vpn_id, state, epoch(created_at) AS s,
+         lead(epoch(created_at)) OVER (PARTITION BY vpn_id ORDER BY created_at, event_id) AS e
+  FROM log)
+SELECT vpn_id, state, CAST(sum(greatest(coalesce(e, epoch({_NOW})) - s, 0)) AS BIGINT) AS seconds,
+       count(*) AS entries
+FROM spans GROUP BY vpn_id, state
+"""

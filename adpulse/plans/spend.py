@@ -148,3 +148,14 @@ SELECT DISTINCT * FROM (
   FROM (SELECT account_id, id, unnest(aliases) AS al FROM g)
 )
 """
+
+
+def account_daily_spend_per_click(spark: SparkSession, root: str) -> DataFrame:
+    """Imported spend beside the funnel's clicks per account and local day."""
+    from adpulse.operators.allocation import account_daily_spend_per_click as per_click
+    from adpulse.operators.funnel import hourly_click_summary
+    t = Tables(spark, root)
+    r = _import(spark, root)
+    summary = hourly_click_summary(t.click_cost, t.click_landing, t.click_impression, t.click_revenue,
+                                   t.adgroup, t.account)
+    return per_click(r["cost"], summary, t.account)
