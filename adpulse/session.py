@@ -38,12 +38,16 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs that keep state (checkpoints, table versions, streaming state) write
     below it, so that a lost executor or a restarted driver finds it again.
+    In local mode (one machine, so any folder is shared) an unset setting
+    gets a fresh folder of our own; on a cluster it must be set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-work-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
     return path.rstrip("/")
 
 
