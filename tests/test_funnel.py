@@ -56,8 +56,9 @@ def test_two_revenue_rows_count_twice(spark):
 
 def test_refresh_twice_keeps_old_hours_and_replaces_the_window(spark, root, tmp_path):
     from adpulse.operators.restatement import window_bounds
-    from adpulse.sources.store import TableStore
-    store = TableStore(spark, str(tmp_path / "summary"))
+    from adpulse.sources.store import DayPartitionedTable
+    schema = plans.hourly_click_summary(spark, root).schema
+    store = DayPartitionedTable(spark, str(tmp_path / "summary"), schema)
     first_now = 1797724800  # 2026-12-20 00:00 UTC
     plans.refresh_summary(spark, root, store, now=first_now)
     second_now = plans.DEFAULT_NOW

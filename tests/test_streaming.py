@@ -39,3 +39,47 @@ def test_stream_import_equals_batch_import(spark):
     streamed = sorted(map(tuple, cost_import.stream_import_cost_reports(spark, root).collect()), key=repr)
     batch = sorted(map(tuple, spend.import_cost_reports(spark, root).collect()), key=repr)
     assert streamed == batch
+
+
+def test_stream_summary_over_many_batches_and_a_restart(spark, tmp_path):
+    """Event tables split into files (late children first, so some children
+    arrive before their clicks), streamed in two sittings."""
+    import os
+
+    import pyarrow as pa
+
+    from adpulse.plans import funnel
+    from adpulse.streaming import click_summary
+    from tests.oracle import duckdb_rows, normalized
+    root = data_root("sf0.01")
+    src = tmp_path / "src"
+    os.makedirs(src)
+    tables = {n: pq.read_table(f"{root}/{n}.parquet") for n in
+              ["click_cost", "click_landing", "click_impression", "click_revenue"]}
+    for n in ["adgroup", "account"]:
+        pq.write_table(pq.read_table(f"{root}/{n}.parquet"), src / f"{n}.parquet")
+    parts = 3
+    for n, t in tables.items():
+        os.makedirs(src / f"{n}.parquet")
+        # Children are written in reverse order so many arrive before their click.
+        rows = t.to_pylist()
+        if n != "click_cost":
+            rows = rows[::-1]
+        size = len(rows) // parts + 1
+        for i in range(parts):
+            chunk = rows[i * size:(i + 1) * size]
+            pq.write_table(pa.Table.from_pylist(chunk, schema=t.schema), src / f"{n}.parquet" / f"part-{i}.parquet")
+            if i == 1:
+                break
+    folder = str(tmp_path / "job")
+    click_summary.run_click_summary_stream(spark, str(src), folder)
+    for n, t in tables.items():
+        rows = t.to_pylist()
+        if n != "click_cost":
+            rows = rows[::-1]
+        size = len(rows) // parts + 1
+        pq.write_table(pa.Table.from_pylist(rows[2 * size:], schema=t.schema), src / f"{n}.parquet" / "part-2.parquet")
+    got = click_summary.run_click_summary_stream(spark, str(src), folder)
+    cols, want = duckdb_rows(root, funnel.HOURLY_CLICK_SUMMARY_SQL)
+    assert got.columns == cols
+    assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
