@@ -83,3 +83,59 @@ def test_stream_summary_over_many_batches_and_a_restart(spark, tmp_path):
     cols, want = duckdb_rows(root, funnel.HOURLY_CLICK_SUMMARY_SQL)
     assert got.columns == cols
     assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
+
+
+def _split(table, folder, parts, upto):
+    """Write rows of a table in id order as numbered files (first `upto`)."""
+    import os
+
+    import pyarrow as pa
+    rows = table.to_pylist()
+    os.makedirs(folder, exist_ok=True)
+    size = len(rows) // parts + 1
+    for i in range(upto):
+        chunk = rows[i * size:(i + 1) * size]
+        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), f"{folder}/part-{i}.parquet")
+
+
+def test_stream_state_log_across_batches_and_restart(spark, tmp_path):
+    root = data_root("odd")
+    events = pq.read_table(f"{root}/device_event.parquet").sort_by("id")
+    src = str(tmp_path / "src")
+    _split(events, f"{src}/device_event.parquet", 4, 2)
+    folder = str(tmp_path / "job")
+    state_log.run_state_log(spark, src, folder)
+    _split(events, f"{src}/device_event.parquet", 4, 4)
+    got = sorted((r.event_id, r.vpn_id, r.state, r.prev_state)
+                 for r in state_log.run_state_log(spark, src, folder).collect())
+    assert got == sequential_state_log(events.to_pylist())
+
+
+def test_stream_import_across_batches_and_restart(spark, tmp_path):
+    import os
+    root = data_root("sf0.1")
+    lines = pq.read_table(f"{root}/cost_report_line.parquet").sort_by([("file_id", "ascending"),
+                                                                        ("line_no", "ascending")])
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    for n in ["adgroup", "account"]:
+        pq.write_table(pq.read_table(f"{root}/{n}.parquet"), f"{src}/{n}.parquet")
+    by_file = {}
+    for r in lines.to_pylist():
+        by_file.setdefault(r["file_id"], []).append(r)
+    files = sorted(by_file)
+    import pyarrow as pa
+    os.makedirs(f"{src}/cost_report_line.parquet")
+    for i, chunk in enumerate([files[:12], files[12:24], files[24:]]):
+        rows = [r for f in chunk for r in by_file[f]]
+        pq.write_table(pa.Table.from_pylist(rows, schema=lines.schema), f"{src}/cost_report_line.parquet/part-{i}.parquet")
+        if i == 1:
+            cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
+    cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
+    streamed = spark.read.parquet(str(tmp_path / "job" / "cost_rows")).select(
+        "file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name", "adgroup_id",
+        "cost", "clicks", "impressions", "qs").collect()
+    batch = spend.import_cost_reports(spark, root).collect()
+    assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
+    manifest = spark.read.parquet(str(tmp_path / "job" / "manifest")).select("file_id").collect()
+    assert sorted(r.file_id for r in manifest) == files
