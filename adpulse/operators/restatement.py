@@ -36,7 +36,8 @@ def restatement_window(click_cost: DataFrame, now: int, checkpoint: int | None =
     """Potential clicks a run at `now` recomputes, with the window bounds."""
     start, end = window_bounds(now, checkpoint)
     return click_cost.filter((F.col("potential_click") == 1) & F.col("created_at").between(start, end)).select(
-        "id", "created_at", F.lit(start).alias("window_start"), F.lit(end).alias("window_end"))
+        "id", "created_at", F.lit(start).cast("long").alias("window_start"),
+        F.lit(end).cast("long").alias("window_end"))
 
 
 def first_run_at(created_at: Column) -> Column:
