@@ -68,20 +68,6 @@ def late_revenue_outside_window(click_cost: DataFrame, click_revenue: DataFrame)
                     "window_start")
 
 
-def replace_hours(stored: DataFrame, fresh: DataFrame, start: int, end: int) -> DataFrame:
-    """Stored summary with every hour in [start, end] replaced by `fresh`."""
-    keep = stored.filter(~F.col("hour").between(start, end))
-    return keep.unionByName(fresh.select(*stored.columns))
-
-
-def keys_match(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for k in SUMMARY_KEYS:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def upsert_by_key(stored: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every batch row, plus stored rows whose keys (compared null-safe) match
     no batch row. Measures of matched keys are replaced, never added; stored

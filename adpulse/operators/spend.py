@@ -110,7 +110,6 @@ def missing_required_columns(header_rows: DataFrame, uploads: DataFrame,
 # --- dates ---------------------------------------------------------------------
 
 _DATE_PARTS = r"([0-9]+)([^0-9])([0-9]+)[^0-9]([0-9]+)"
-ROLE_LETTERS = {"year": ("Y", "y"), "month": ("m", "n"), "day": ("d", "j")}
 
 
 def date_parts(date: Column) -> list[Column]:

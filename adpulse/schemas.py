@@ -122,12 +122,8 @@ TABLES: dict[str, StructType] = {
     "message": MESSAGE,
 }
 
-# Key columns and measures of the hourly click summary.
+# Key columns of the hourly click summary.
 SUMMARY_KEYS = [
     "hour", "user_id", "account_id", "adgroup_id", "typetag_id", "device_type", "matchtype",
     "template_id", "landing_template_id", "creative_id", "parked_id", "ad_displayurl",
 ]
-SUMMARY_MEASURES = [
-    "impressions_count", "potential_clicks", "clicks_cost", "clicks_landing", "clicks_parked",
-    "clicks_revenue", "revenue_estimate",
-]
