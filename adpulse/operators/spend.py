@@ -147,31 +147,25 @@ def infer_date_format(normalized: DataFrame, uploads: DataFrame) -> DataFrame:
     per_file = rows.groupBy("file_id").agg(F.max_by("sep", "line_no").alias("sep"), *stats)
 
     parts = ["p1", "p2", "p3"]
+    # Each step adds independent columns at once (one analysis per step).
     df = per_file.withColumn("n_year", sum(F.when(F.col(f"{p}_first_len") == 4, 1).otherwise(0)
                                             for p in parts))
-    for p in parts:
-        df = df.withColumn(f"year_{p}", (F.col(f"{p}_first_len") == 4) & (F.col("n_year") == 1))
-    for p in parts:
-        df = df.withColumn(f"month_{p}", ~F.col(f"year_{p}") & (F.col(f"{p}_max") == F.col(f"{p}_min"))
-                           & (F.col(f"{p}_last") <= 12))
+    df = df.withColumns({f"year_{p}": (F.col(f"{p}_first_len") == 4) & (F.col("n_year") == 1) for p in parts})
+    df = df.withColumns({f"month_{p}": ~F.col(f"year_{p}") & (F.col(f"{p}_max") == F.col(f"{p}_min"))
+                         & (F.col(f"{p}_last") <= 12) for p in parts})
     df = df.withColumn("n_month", sum(F.when(F.col(f"month_{p}"), 1).otherwise(0) for p in parts))
-    for p in parts:
-        df = df.withColumn(f"r1_{p}", F.when(F.col(f"year_{p}"), "year").when(
-            F.col(f"month_{p}") & (F.col("n_month") == 1), "month"))
+    df = df.withColumns({f"r1_{p}": F.when(F.col(f"year_{p}"), "year").when(
+        F.col(f"month_{p}") & (F.col("n_month") == 1), "month") for p in parts})
     df = _complete_roles(df, "r1", "c1")
-    for p in parts:
-        others = [F.col(f"{q}_nd") for q in parts if q != p]
-        df = df.withColumn(f"r2_{p}", F.when(F.col(f"r1_{p}").isNotNull(), F.col(f"r1_{p}")).when(
-            F.greatest(*others) < F.col(f"{p}_nd"), "day"))
-    for p in parts:
-        mx, mn = F.col(f"{p}_max"), F.col(f"{p}_min")
-        df = df.withColumn(f"r3_{p}", F.when(F.col(f"r2_{p}").isNotNull(), F.col(f"r2_{p}")).when(
-            (mx > 12) & (mx - mn > 1), "day").when(mx > 12, "year"))
+    df = df.withColumns({f"r2_{p}": F.when(F.col(f"r1_{p}").isNotNull(), F.col(f"r1_{p}")).when(
+        F.greatest(*[F.col(f"{q}_nd") for q in parts if q != p]) < F.col(f"{p}_nd"), "day") for p in parts})
+    df = df.withColumns({f"r3_{p}": F.when(F.col(f"r2_{p}").isNotNull(), F.col(f"r2_{p}")).when(
+        (F.col(f"{p}_max") > 12) & (F.col(f"{p}_max") - F.col(f"{p}_min") > 1), "day").when(
+        F.col(f"{p}_max") > 12, "year") for p in parts})
     df = _complete_roles(df, "r3", "c2")
-    df = df.withColumn("ok1", _distinct_roles("c1")).withColumn("ok2", _distinct_roles("c2"))
-    for p in parts:
-        df = df.withColumn(f"f_{p}", F.when(F.col("ok1"), F.col(f"c1_{p}")).when(
-            F.col("ok2"), F.col(f"c2_{p}")))
+    df = df.withColumns({"ok1": _distinct_roles("c1"), "ok2": _distinct_roles("c2")})
+    df = df.withColumns({f"f_{p}": F.when(F.col("ok1"), F.col(f"c1_{p}")).when(F.col("ok2"), F.col(f"c2_{p}"))
+                         for p in parts})
 
     def letter(p: str) -> Column:
         r = F.col(f"f_{p}")
@@ -199,11 +193,11 @@ def _complete_roles(df: DataFrame, src: str, dst: str) -> DataFrame:
     n_known = sum(F.when(r.isNotNull(), 1).otherwise(0) for r in roles)
     has = {r: F.coalesce((roles[0] == r) | (roles[1] == r) | (roles[2] == r), F.lit(False))
            for r in ("day", "month", "year")}
-    df = df.withColumn(f"{dst}_missing", F.when(~has["day"], "day").when(~has["month"], "month").otherwise("year"))
-    df = df.withColumn(f"{dst}_n", n_known)
-    for p in parts:
-        df = df.withColumn(f"{dst}_{p}", F.when(F.col(f"{dst}_n") == 2, F.coalesce(
-            F.col(f"{src}_{p}"), F.col(f"{dst}_missing"))).otherwise(F.col(f"{src}_{p}")))
+    df = df.withColumns({
+        f"{dst}_missing": F.when(~has["day"], "day").when(~has["month"], "month").otherwise("year"),
+        f"{dst}_n": n_known})
+    df = df.withColumns({f"{dst}_{p}": F.when(F.col(f"{dst}_n") == 2, F.coalesce(
+        F.col(f"{src}_{p}"), F.col(f"{dst}_missing"))).otherwise(F.col(f"{src}_{p}")) for p in parts})
     return df
 
 
