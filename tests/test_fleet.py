@@ -163,3 +163,51 @@ def test_append_with_ids_is_admin_only_and_unique(spark):
     assert ids["a"] == {1} and ids["b"] == {2}
     assert len(ids["c"]) == 1 and ids["c"] != ids["d"]
     assert len(out) == 4
+
+
+def brute_dashboard_slots(root):
+    """Slots per live device computed row by row in Python."""
+    devices = pq.read_table(f"{root}/device.parquet").to_pylist()
+    accounts = {a["id"]: a for a in pq.read_table(f"{root}/account.parquet").to_pylist()}
+    out = {}
+    for d in devices:
+        if d["status"] != 1 or d["cost"] is None:
+            continue
+        slots = {}
+        best = {}
+        for i in d["identities"] or []:
+            if i["account_id"] is None:
+                slot = i["account_type"]
+                vals = (None, None, None, "placeholder", 20 if i["status"] in ("reclaiming", "reclaimed") else 10)
+            else:
+                a = accounts.get(i["account_id"])
+                if a is None:
+                    continue
+                slot = a["type"]
+                state = "suspended" if a["suspended_at"] is not None else (
+                    "dormant" if a["dormant_at"] is not None else "ready")
+                name = None if None in (a["first_name"], a["last_name"], a["supplier_name"]) else \
+                    f"{a['first_name']} {a['last_name']} ({a['supplier_name']})"
+                vals = (a["id"], name, a["name"], state, None)
+            if slot is None:
+                continue
+            if slot not in best or i["id"] > best[slot][0]:
+                best[slot] = (i["id"], vals)
+            domains = slots.setdefault(slot, {})
+            if i["account_id"] is not None:
+                for s in accounts[i["account_id"]]["stories"] or []:
+                    if s["story_id"] is not None:
+                        dom = None if s["domain"] is None else s["domain"].replace(".com", "")
+                        domains[s["story_id"]] = max(domains.get(s["story_id"]) or "", dom or "") or dom
+        out[d["id"]] = {k: (*best[k][1], slots.get(k, {})) for k in best}
+    return out
+
+
+def test_dashboard_slots_match_row_by_row(spark):
+    root = data_root("sf0.01")
+    want = brute_dashboard_slots(root)
+    rows = plans.fleet_dashboard(spark, root).collect()
+    got = {r.device_id: {k: (v.account_id, v.user_name, v.account_name, v.state, v.code, dict(v.domains))
+                         for k, v in r.slots.items()} for r in rows}
+    assert got == want
+    assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
