@@ -174,7 +174,7 @@ def import_files(line_rows, adgroups, accounts):
             cand = (not current, g["id"])
             candidates[key] = min(candidates.get(key, cand), cand)
 
-    manifest, cost, formats, invalid = {}, [], {}, []
+    manifest, cost, formats, invalid, unmapped = {}, [], {}, [], {}
     for fid, by_line in files.items():
         rec = next(iter(by_line.values()))
         vendor, zone, named = rec["account_type"], rec["account_timezone"], rec["date_format"]
@@ -227,6 +227,11 @@ def import_files(line_rows, adgroups, accounts):
         days = [d for _, d in valid]
         manifest[fid] = (rec["account_id"], vendor, "accepted" if accepted else "rejected", reasons,
                          fmt, guessed, min(days) if accepted else None, max(days) if accepted else None)
+        for r, d in valid:
+            key = (rec["account_id"], strip(r["campaign_name"]), strip(r["adgroup_name"]))
+            if r["campaign_name"] is None or r["adgroup_name"] is None or key not in candidates:
+                pair = (fid, r["campaign_name"], r["adgroup_name"])
+                unmapped[pair] = min(unmapped.get(pair, r["line_no"]), r["line_no"])
         if not accepted:
             continue
         groups = {}
@@ -249,4 +254,4 @@ def import_files(line_rows, adgroups, accounts):
             hit = candidates.get((rec["account_id"], strip(c), strip(a)))
             cost.append((fid, rec["account_id"], d, epoch, c, a, hit[1] if hit else None, total("cost"),
                          total("clicks"), total("impressions"), num / den if den else None))
-    return {"manifest": manifest, "cost": cost, "formats": formats, "invalid": invalid}
+    return {"manifest": manifest, "cost": cost, "formats": formats, "invalid": invalid, "unmapped": unmapped}

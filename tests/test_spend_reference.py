@@ -42,3 +42,31 @@ def test_invalid_dates(both):
     want, got = both
     rows = sorted(tuple(r) for r in ops.invalid_date_rows(got["dated"]).collect())
     assert rows == sorted(want["invalid"])
+
+
+def test_unmapped_pairs_and_sample(both):
+    want, got = both
+    rows = {(r.file_id, r.campaign_name, r.adgroup_name): r.first_line_no for r in got["unmapped"].collect()}
+    assert rows == want["unmapped"]
+    sample = ops.unmapped_sample(got["unmapped"]).collect()
+    by_file = {}
+    for (f, c, a), line in want["unmapped"].items():
+        by_file.setdefault(f, []).append((line, c, a))
+    expect = set()
+    for f, pairs in by_file.items():
+        pairs.sort(key=lambda p: (p[0], p[1].encode(), p[2].encode()))
+        for i, (_, c, a) in enumerate(pairs[:30], start=1):
+            expect.add((f, i, c, a, len(pairs) > 30))
+    assert {tuple(r) for r in sample} == expect
+
+
+def test_date_spans_and_queue(both):
+    want, got = both
+    spans = {r.file_id: (r.min_date, r.max_date, list(r.dates)) for r in ops.date_span(got["dated"], got["accepted"]).collect()}
+    days = {}
+    for row in want["cost"]:
+        days.setdefault(row[0], set()).add(row[2])
+    assert spans == {f: (min(d), max(d), sorted(d)) for f, d in days.items()}
+    queue = {r.date for r in ops.enqueue_dates(got["cost"].sparkSession.createDataFrame([], "date long"),
+                                                got["cost"].select(got["cost"].date_epoch.alias("date"))).collect()}
+    assert queue == {row[3] for row in want["cost"]}
