@@ -6,7 +6,7 @@ import pytest
 from adpulse.operators import spend as ops
 from adpulse.sources.tables import Tables
 from tests.conftest import data_root
-from tests.spend_reference import import_files
+from tests.spend_by_file import import_files
 
 
 def _round(v):
