@@ -191,6 +191,24 @@ def label_states(device: DataFrame) -> DataFrame:
         sid.isin(*VPN_USER_STATUS_IDS).alias("vpn_user_visible"))
 
 
+def state_catalogue(spark, viewer_role: str, selectable_only: bool = False) -> DataFrame:
+    """The status catalogue as a viewer may list it: (id, name, selectable).
+    Admins and fleet managers see every entry, vpn_user a fixed few, other
+    roles none; `selectable_only` keeps the entries a user may set."""
+    from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+    if viewer_role in ("admin", "fleet_manager", "system"):
+        visible = set(range(len(STATUS_NAMES)))
+    elif viewer_role == "vpn_user":
+        visible = set(VPN_USER_STATUS_IDS)
+    else:
+        visible = set()
+    rows = [(i, n, i in SELECTABLE_STATUS_IDS) for i, n in enumerate(STATUS_NAMES)
+            if i in visible and (not selectable_only or i in SELECTABLE_STATUS_IDS)]
+    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
+                         StructField("selectable", BooleanType())])
+    return spark.createDataFrame(rows, schema)
+
+
 def device_id_family(device: DataFrame) -> DataFrame:
     """Ids grouped by prefix = id div 10: for a positive id its decimal text
     is exactly the prefix's text plus one digit. Groups hold at most ten ids."""

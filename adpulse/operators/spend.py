@@ -267,11 +267,12 @@ def report_date_to_epoch(dated: DataFrame) -> DataFrame:
                                              "date_epoch")
 
 
-def daily_cost_rollup(dated: DataFrame) -> DataFrame:
+def daily_cost_rollup(dated: DataFrame, qs_mode: str = "weighted") -> DataFrame:
     """Cost, clicks and impressions summed per (file, day, campaign, ad group)
     with a click-weighted quality score: weight max(clicks, 1), or
     max(impressions, 1) without clicks, 1 without both; rows with no or a 0
-    score are skipped."""
+    score are skipped. `qs_mode="first"` takes the score of the group's first
+    line instead (NULL if that score is missing or 0)."""
     rows = dated.filter("valid_date")
     # greatest() skips NULLs, so the fall-backs are explicit.
     weight = (F.when(F.col("clicks").isNotNull(), F.greatest(F.col("clicks"), F.lit(1)))
@@ -286,10 +287,15 @@ def daily_cost_rollup(dated: DataFrame) -> DataFrame:
         F.sum(F.when(scored, weight * F.col("qs"))).alias("_wq"),
         F.sum(F.when(scored, weight)).alias("_w"),
         F.min("line_no").alias("first_line_no"))
+    if qs_mode == "first":
+        first = rows.groupBy("file_id", F.col("date_value").alias("date"), "campaign_name", "adgroup_name").agg(
+            F.min_by("qs", "line_no").alias("_first"))
+        agg = agg.join(first, ["file_id", "date", "campaign_name", "adgroup_name"])
+        qs = F.when(F.col("_first") != 0, F.col("_first").cast("double"))
+    else:
+        qs = F.col("_wq").cast("double") / F.col("_w").cast("double")
     return agg.select("file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name",
-                      "cost", "clicks", "impressions",
-                      (F.col("_wq").cast("double") / F.col("_w").cast("double")).alias("qs"),
-                      "first_line_no")
+                      "cost", "clicks", "impressions", qs.alias("qs"), "first_line_no")
 
 
 # --- ad group names --------------------------------------------------------------
@@ -308,15 +314,18 @@ def adgroup_names(adgroup: DataFrame, account: DataFrame) -> DataFrame:
     return current.unionByName(aliases).distinct()
 
 
-def resolve_adgroups(pairs: DataFrame, names: DataFrame) -> DataFrame:
+def resolve_adgroups(pairs: DataFrame, names: DataFrame, case_blind: bool = False) -> DataFrame:
     """Ad group of each (account_id, campaign_name, adgroup_name): exact match
-    after trimming surrounding white space; a current name beats an alias,
-    then the lowest id; NULL when nothing matches."""
+    after trimming surrounding white space (with `case_blind`, also ignoring
+    case); a current name beats an alias, then the lowest id; NULL when
+    nothing matches."""
+    def key(c):
+        k = strip_ws(F.col(c))
+        return F.lower(k) if case_blind else k
     wanted = pairs.select("account_id", "campaign_name", "adgroup_name").distinct()
-    keyed = wanted.withColumn("_c", strip_ws(F.col("campaign_name"))).withColumn(
-        "_a", strip_ws(F.col("adgroup_name")))
-    cands = names.select("account_id", strip_ws(F.col("campaign_name")).alias("_c"),
-                         strip_ws(F.col("adgroup_name")).alias("_a"), "adgroup_id", "is_current")
+    keyed = wanted.withColumn("_c", key("campaign_name")).withColumn("_a", key("adgroup_name"))
+    cands = names.select("account_id", key("campaign_name").alias("_c"),
+                         key("adgroup_name").alias("_a"), "adgroup_id", "is_current")
     best = cands.groupBy("account_id", "_c", "_a").agg(
         F.min_by("adgroup_id", F.struct((~F.col("is_current")).alias("alias"), F.col("adgroup_id")))
         .alias("adgroup_id"))

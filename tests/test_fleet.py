@@ -211,3 +211,11 @@ def test_dashboard_slots_match_row_by_row(spark):
                          for k, v in r.slots.items()} for r in rows}
     assert got == want
     assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_state_catalogue_by_role(spark):
+    assert ops.state_catalogue(spark, "admin").count() == 19
+    assert sorted(r.id for r in ops.state_catalogue(spark, "vpn_user").collect()) == [1, 2, 8, 9, 10, 14]
+    assert ops.state_catalogue(spark, "supervisor").count() == 0
+    assert sorted(r.id for r in ops.state_catalogue(spark, "admin", selectable_only=True).collect()) == \
+        [6, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17]

@@ -135,3 +135,17 @@ def test_latest_upload_wins_in_summary(spark):
     assert [(r.file_id, r.cost) for r in out] == [(2, Decimal("2.0000"))]
     again = ops.upsert_summary(ops.upsert_summary(old, new), new).collect()
     assert [(r.file_id, r.cost) for r in again] == [(2, Decimal("2.0000"))]
+
+
+def test_case_blind_matching_and_first_score(spark):
+    account = spark.createDataFrame([(1, 1, "bing", "n", None, None, None, "f", "l", 1, "s",
+                                      [(10, 10, "d.com", None)])], ACCOUNT)
+    adgroup = spark.createDataFrame([(5, 10, "Camp", "Kids ", [], None, [])], ADGROUP)
+    pairs = spark.createDataFrame([(1, "camp", "KIDS")], "account_id long, campaign_name string, adgroup_name string")
+    names = ops.adgroup_names(adgroup, account)
+    assert ops.resolve_adgroups(pairs, names).collect()[0].adgroup_id is None
+    assert ops.resolve_adgroups(pairs, names, case_blind=True).collect()[0].adgroup_id == 5
+    texts = ["Gregorian date,Campaign name,Ad group,Spend,Quality score,Clicks,Impressions",
+             "2015-05-01,A,C,0.04,6,1,5", "2015-05-01,A,C,0.10,8,3,10"]
+    r = run(spark, {1: ("bing", None, None, texts)})
+    assert ops.daily_cost_rollup(r["dated"], qs_mode="first").collect()[0].qs == 6.0
