@@ -169,8 +169,11 @@ def filter_fleet(device: DataFrame, active: bool | None = False,
     return device.filter(cond).select("id", "state")
 
 
-def device_details(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Detail record for every device, retired ones included."""
+def device_details(device: DataFrame, as_of: int = DEFAULT_AS_OF, ids: DataFrame | None = None) -> DataFrame:
+    """Detail record for every device (or those whose id is in `ids`),
+    retired ones included."""
+    if ids is not None:
+        device = device.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     return device.select(
         "id", "status", "state", is_up_expr(as_of).alias("is_up"), "lead_name",
         location_text("lead_city", "lead_state").alias("location"), "lead_isp",
@@ -342,11 +345,15 @@ def state_transitions(device_event: DataFrame) -> DataFrame:
 # --- fleet listing and the views built on it --------------------------------
 
 def fleet_rows(device: DataFrame, device_event: DataFrame, account: DataFrame,
-               as_of: int = DEFAULT_AS_OF) -> DataFrame:
+               as_of: int = DEFAULT_AS_OF, active: bool | None = None,
+               account_id: int | None = None) -> DataFrame:
     """Wide fleet rows: each live device with info, left-joined to each of its
     identities, the identity's account and each story of that account;
-    distinct. Extra columns support scoping and the dashboard."""
+    distinct. `active` and `account_id` narrow the devices as in
+    `filter_fleet`. Extra columns support scoping and the dashboard."""
     live = device.filter((F.col("status") == 1) & F.col("cost").isNotNull())
+    if active is not None or account_id is not None:
+        live = live.join(filter_fleet(device, active, account_id).select("id"), "id", "left_semi")
     sid = status_id_expr(as_of)
     up = uptime_exprs(as_of)
     dev = live.select(
@@ -408,10 +415,22 @@ DASHBOARD_METRICS = ["status_id", "isp", "location", "owner", "lead_ip", "uptime
                      "score_percent"]
 
 
+def grade_expr(score: Column, bands: list[tuple[float, str]] | None) -> Column:
+    """Grade of a score from bands (lowest score, grade); the band with the
+    highest lower bound not above the score wins. NULL without bands."""
+    if not bands:
+        return F.lit(None).cast("string")
+    expr = None
+    for low, grade in sorted(bands, reverse=True):
+        cond = score >= F.lit(low)
+        expr = F.when(cond, F.lit(grade)) if expr is None else expr.when(cond, F.lit(grade))
+    return expr
+
+
 def fleet_dashboard(device: DataFrame, device_event: DataFrame, account: DataFrame,
-                    as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """One row per live device with info: device metrics, a NULL grade (no
-    grade bands are configured) and one slot per account type. A slot holds
+                    as_of: int = DEFAULT_AS_OF, grade_bands: list[tuple[float, str]] | None = None) -> DataFrame:
+    """One row per live device with info: device metrics, a grade from
+    `grade_bands` (NULL without bands) and one slot per account type. A slot holds
     the values of the device's highest identity of that type and a story id
     -> domain map from all its rows with an account; placeholders add no
     domains. Devices are numbered 1..n in fleet report order (status id,
@@ -459,7 +478,7 @@ def fleet_dashboard(device: DataFrame, device_event: DataFrame, account: DataFra
     out = metrics.join(slot_maps, "device_id", "left")
     out = global_position(out, [F.col("status_id"), F.col("device_id")])
     return out.select("position", "device_id", *DASHBOARD_METRICS[:-1], "score_percent",
-                      F.lit(None).cast("string").alias("grade"),
+                      grade_expr(F.col("score_percent"), grade_bands).alias("grade"),
                       F.coalesce("slots", F.create_map().cast(SLOTS_TYPE)).alias("slots")).select(
         "position", "device_id", "status_id", "isp", "location", "owner", "lead_ip", "uptime_pct",
         "uptime_lastday", "uptime_lastweek", "weekly_uptime_this", "weekly_uptime_last", "down_time",

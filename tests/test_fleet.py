@@ -219,3 +219,19 @@ def test_state_catalogue_by_role(spark):
     assert ops.state_catalogue(spark, "supervisor").count() == 0
     assert sorted(r.id for r in ops.state_catalogue(spark, "admin", selectable_only=True).collect()) == \
         [6, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17]
+
+
+def test_listing_options(spark):
+    from pyspark.sql import functions as F
+    root = data_root("sf0.01")
+    t = __import__("adpulse.sources.tables", fromlist=["Tables"]).Tables(spark, root)
+    ready = ops.fleet_rows(t.device, t.device_event, t.account, active=True).select("device_id").distinct()
+    ready_ids = {r.id for r in t.device.filter((F.col("status") == 1) & (F.col("state") == "Ready")
+                                               & F.col("cost").isNotNull()).select("id").collect()}
+    assert {r.device_id for r in ready.collect()} == ready_ids
+    dash = ops.fleet_dashboard(t.device, t.device_event, t.account, grade_bands=[(0, "C"), (50, "B"), (90, "A")])
+    for r in dash.filter(F.col("score_percent").isNotNull()).collect():
+        want = "A" if r.score_percent >= 90 else "B" if r.score_percent >= 50 else "C"
+        assert r.grade == want
+    ids = spark.createDataFrame([(11420,), (1,)], "id long")
+    assert [r.id for r in ops.device_details(t.device, ids=ids).collect()] == [11420]
