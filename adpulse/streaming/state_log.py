@@ -46,7 +46,8 @@ def advance_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             out.append((int(event_id), vpn_id, st, last_state, at))
         last_state, last_at = st, at
     state.update((last_id, last_state, last_at))
-    yield pd.DataFrame(out, columns=[f.name for f in LOG_SCHEMA.fields])
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in LOG_SCHEMA.fields])
 
 
 def state_log(events: DataFrame) -> DataFrame:
