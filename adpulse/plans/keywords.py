@@ -21,6 +21,15 @@ def _facts(t: Tables) -> DataFrame:
     return kw.distinct_facts(t.click_summary_revkw)
 
 
+def _listed(spark: SparkSession, t: Tables) -> DataFrame:
+    """The current keyword lists, checkpointed to the shared folder: the
+    report reads them three times and the replay behind them is many
+    stages, so they are computed once and read back."""
+    from adpulse.session import work_dir
+    work_dir(spark)
+    return wt.keyword_weights(t.weight_submission).checkpoint(eager=True)
+
+
 # --- weight sets -------------------------------------------------------------
 
 def replace_weight_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +105,7 @@ def percent_text(spark: SparkSession, root: str) -> DataFrame:
 def densify_keyword_report(spark: SparkSession, root: str) -> DataFrame:
     """Per master map, its requested keywords over all facts, with a total."""
     t = Tables(spark, root)
-    listed = wt.keyword_weights(t.weight_submission)
-    return kw.densify_keyword_report(kw.attach_cpc_setting(_facts(t), t.adgroup), t.adgroup, listed)
+    return kw.densify_keyword_report(kw.attach_cpc_setting(_facts(t), t.adgroup), t.adgroup, _listed(spark, t))
 
 
 def keyword_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +113,7 @@ def keyword_performance(spark: SparkSession, root: str) -> DataFrame:
     December 2026 in New York time, with percentage text and totals."""
     t = Tables(spark, root)
     facts = kw.local_day_range(_facts(t), REPORT_START, REPORT_END, REPORT_ZONE)
-    listed = wt.keyword_weights(t.weight_submission)
-    return kw.densify_keyword_report(kw.attach_cpc_setting(facts, t.adgroup), t.adgroup, listed,
+    return kw.densify_keyword_report(kw.attach_cpc_setting(facts, t.adgroup), t.adgroup, _listed(spark, t),
                                      admin=False, with_text=True)
 
 
