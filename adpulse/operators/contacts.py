@@ -25,6 +25,7 @@ def phone_digits(message: DataFrame, device: DataFrame) -> DataFrame:
 
 
 def email_status_label(message: DataFrame) -> DataFrame:
+    """Delivery status label of each message."""
     return message.select("id", status_label("event_status").alias("label"))
 
 
@@ -61,6 +62,7 @@ def decode_html_references_text(text: str | None) -> str | None:
 
 @pandas_udf(StringType())
 def decode_html_references(texts: pd.Series) -> pd.Series:
+    """Arrow-batched decoding of character references in a text column."""
     return texts.map(decode_html_references_text)
 
 
@@ -96,6 +98,7 @@ def latest_messages(message: DataFrame, n: int = 2) -> DataFrame:
 
 
 def normalized_address(address) -> F.Column:
+    """An e-mail address trimmed and lower-cased, as searches match it."""
     return F.lower(F.trim(address))
 
 

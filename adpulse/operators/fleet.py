@@ -64,6 +64,7 @@ def status_id_expr(as_of: int = DEFAULT_AS_OF) -> Column:
 
 
 def status_name_expr(status_id: Column) -> Column:
+    """Catalogue name of a status id."""
     return F.element_at(F.array(*[F.lit(n) for n in STATUS_NAMES]), status_id + 1)
 
 
@@ -121,28 +122,34 @@ def uptime_band_expr(ratio: Column) -> Column:
 # --- per-device reports -----------------------------------------------------
 
 def device_status(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Display status id and name of every device."""
     sid = status_id_expr(as_of)
     return device.select("id", sid.alias("status_id"), status_name_expr(sid).alias("status_name"))
 
 
 def device_is_up(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Whether each device is up (1) or not (0)."""
     return device.select("id", is_up_expr(as_of).alias("is_up"))
 
 
 def downtime_hours(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Hours each device has been out of contact, or NULL."""
     return device.select("id", downtime_expr(as_of).alias("down_time"))
 
 
 def uptime_ratios(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime and weekly uptime ratios of every device."""
     e = uptime_exprs(as_of)
     return device.select("id", *[v.alias(k) for k, v in e.items()])
 
 
 def uptime_band(device: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Good, bad or none for each device's lifetime uptime."""
     return device.select("id", uptime_band_expr(uptime_exprs(as_of)["uptime_pct"]).alias("band"))
 
 
 def ipv4_strings(device: DataFrame) -> DataFrame:
+    """Dotted-quad text of each device's last, activated and lead IP."""
     return device.select("id", ipv4_to_string("ip_lastcall").alias("ip_lastcall"),
                          ipv4_to_string("ip_activated").alias("ip_activated"),
                          ipv4_to_string("lead_ip_address").alias("lead_ip"))
@@ -267,6 +274,7 @@ def device_identities(device: DataFrame, outer: bool = False) -> DataFrame:
 
 def slot_state_exprs(account_id: Column, identity_status: Column, identity_type: Column,
                      account_type: Column, suspended: Column, dormant: Column) -> dict[str, Column]:
+    """Slot type, state and placeholder code of an identity's account slot."""
     placeholder = account_id.isNull()
     return {
         "slot_type": F.when(placeholder, identity_type).otherwise(account_type),
@@ -404,6 +412,7 @@ def with_fleet_position(rows: DataFrame) -> DataFrame:
 
 def fleet_overview(device: DataFrame, device_event: DataFrame, account: DataFrame,
                    as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The wide fleet listing with report positions."""
     return with_fleet_position(fleet_rows(device, device_event, account, as_of)).select(
         *FLEET_OVERVIEW_COLUMNS)
 

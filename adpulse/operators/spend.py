@@ -40,6 +40,7 @@ def upload_records(cost_report_line: DataFrame) -> DataFrame:
 
 
 def starts_with_digit(c: Column) -> Column:
+    """True when the trimmed text starts with an ASCII digit."""
     return F.coalesce(strip_ws(c).rlike("^[0-9]"), F.lit(False))
 
 
@@ -259,10 +260,12 @@ def dated_rows(normalized: DataFrame, formats: DataFrame, uploads: DataFrame) ->
 
 
 def invalid_date_rows(dated: DataFrame) -> DataFrame:
+    """Data rows whose date does not fit the file's format as a real date."""
     return dated.filter(~F.col("valid_date")).select("file_id", "line_no", "date")
 
 
 def report_date_to_epoch(dated: DataFrame) -> DataFrame:
+    """Calendar date and local-midnight epoch of every valid row."""
     return dated.filter("valid_date").select("file_id", "line_no", F.col("date_value").alias("date"),
                                              "date_epoch")
 

@@ -9,15 +9,18 @@ from adpulse.sources.tables import Tables
 
 
 def phone_digits(spark: SparkSession, root: str) -> DataFrame:
+    """Digits of every message phone and device lead phone."""
     t = Tables(spark, root)
     return ops.phone_digits(t.message, t.device)
 
 
 def email_status_label(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery status label of every message."""
     return ops.email_status_label(Tables(spark, root).message)
 
 
 def latest_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The two newest messages."""
     return ops.latest_messages(Tables(spark, root).message, 2)
 
 

@@ -11,30 +11,37 @@ from adpulse.sources.tables import Tables
 
 
 def device_status(spark: SparkSession, root: str) -> DataFrame:
+    """Display status of every device as of 2027-01-01."""
     return ops.device_status(Tables(spark, root).device)
 
 
 def device_is_up(spark: SparkSession, root: str) -> DataFrame:
+    """Up flag of every device as of 2027-01-01."""
     return ops.device_is_up(Tables(spark, root).device)
 
 
 def downtime_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours out of contact of every device as of 2027-01-01."""
     return ops.downtime_hours(Tables(spark, root).device)
 
 
 def uptime_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Uptime ratios of every device as of 2027-01-01."""
     return ops.uptime_ratios(Tables(spark, root).device)
 
 
 def uptime_band(spark: SparkSession, root: str) -> DataFrame:
+    """Uptime band of every device."""
     return ops.uptime_band(Tables(spark, root).device)
 
 
 def ipv4_to_string(spark: SparkSession, root: str) -> DataFrame:
+    """IPv4 text of every device's addresses."""
     return ops.ipv4_strings(Tables(spark, root).device)
 
 
 def unpatched_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Live Ready devices without the shell security patch."""
     return ops.unpatched_devices(Tables(spark, root).device)
 
 
@@ -44,48 +51,59 @@ def filter_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_details(spark: SparkSession, root: str) -> DataFrame:
+    """Detail record of every device, retired ones included."""
     return ops.device_details(Tables(spark, root).device)
 
 
 def label_states(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue id, selectability and vpn_user visibility of every device's state."""
     return ops.label_states(Tables(spark, root).device)
 
 
 def device_id_family(spark: SparkSession, root: str) -> DataFrame:
+    """Device ids grouped by their prefix."""
     return ops.device_id_family(Tables(spark, root).device)
 
 
 def allocate_free_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate new device ids from unused four-digit prefixes."""
     return ops.allocate_free_ids(Tables(spark, root).device)
 
 
 def display_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Owner and domain display text of every account story."""
     return ops.display_fields(Tables(spark, root).account)
 
 
 def account_slot_state(spark: SparkSession, root: str) -> DataFrame:
+    """Account slot state of every device identity."""
     t = Tables(spark, root)
     return ops.account_slot_state(t.device, t.account)
 
 
 def latest_score(spark: SparkSession, root: str) -> DataFrame:
+    """Newest health score per device from the call-home log."""
     return ops.latest_score(Tables(spark, root).device_event)
 
 
 def daily_call_uptime(spark: SparkSession, root: str) -> DataFrame:
+    """Inbound calls and implied uptime per device and UTC day."""
     return ops.daily_call_uptime(Tables(spark, root).device_event)
 
 
 def state_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """State-change log from the observed state events."""
     return ops.state_transitions(Tables(spark, root).device_event)
 
 
 def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Wide fleet listing of live devices with info, in report order."""
     t = Tables(spark, root)
     return ops.fleet_overview(t.device, t.device_event, t.account)
 
 
 def fleet_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per live device with account slots."""
     t = Tables(spark, root)
     return ops.fleet_dashboard(t.device, t.device_event, t.account)
 
@@ -99,26 +117,31 @@ def scope_rows(spark: SparkSession, root: str, viewer: Viewer | None = None) ->
 
 
 def account_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Unsuspended accounts with their stories and live ready devices."""
     t = Tables(spark, root)
     return ops.account_devices(t.device, t.account)
 
 
 def account_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, its lowest-id device and all its domains."""
     t = Tables(spark, root)
     return ops.account_domains(ops.account_devices(t.device, t.account))
 
 
 def last_check_time(spark: SparkSession, root: str) -> DataFrame:
+    """When each account story's first device was last checked."""
     t = Tables(spark, root)
     return ops.last_check_time(ops.account_devices(t.device, t.account))
 
 
 def fleet_uptime(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet-wide mean last-day uptime of Ready devices in use."""
     t = Tables(spark, root)
     return ops.fleet_uptime(t.device, t.account)
 
 
 def fleet_loss_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of live shipped devices that are Lost or in Collections."""
     return ops.fleet_loss_rate(Tables(spark, root).device)
 
 

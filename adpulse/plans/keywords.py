@@ -33,39 +33,47 @@ def _listed(spark: SparkSession, t: Tables) -> DataFrame:
 # --- weight sets -------------------------------------------------------------
 
 def replace_weight_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Each map's stored weight rows after replaying all submissions."""
     return wt.replace_weight_sets(Tables(spark, root).weight_submission)
 
 
 def weight_history(spark: SparkSession, root: str) -> DataFrame:
+    """History snapshots written by the replay."""
     return wt.weight_history(Tables(spark, root).weight_submission)
 
 
 def changed_weight_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every weight-set submission."""
     return wt.changed_weight_sets(Tables(spark, root).weight_submission)
 
 
 def assign_weight_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Weight ranges of every submitted row with a positive weight."""
     rows = wt.normalized_rows(Tables(spark, root).weight_submission)
     return wt.assign_weight_ranges(rows).select("submission_id", "pos", "weight_start", "weight_end")
 
 
 def encode_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of every submitted keyword text, known or new."""
     t = Tables(spark, root)
     return wt.encode_keywords(wt.normalized_rows(t.weight_submission),
                               wt.known_keywords(t.click_summary_revkw))
 
 
 def list_keyword_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each map's current keywords in report order with previous weights."""
     return wt.keyword_weights(Tables(spark, root).weight_submission)
 
 
 def keyword_lookup_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per map, its distinct current keywords as one URL-encoded string."""
     return wt.keyword_lookup_terms(wt.keyword_weights(Tables(spark, root).weight_submission))
 
 
 # --- keyword facts -------------------------------------------------------------
 
 def local_day_range(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword facts of December 2026 in New York time."""
     facts = kw.local_day_range(_facts(Tables(spark, root)), REPORT_START, REPORT_END, REPORT_ZONE)
     return facts.select(*kw.FACT_KEYS)
 
@@ -80,24 +88,29 @@ def scope_to_maps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_cpc_setting(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword facts of known ad groups with their CPC setting."""
     t = Tables(spark, root)
     return kw.attach_cpc_setting(_facts(t), t.adgroup).select(*kw.FACT_KEYS, "cpc")
 
 
 def revenue_for_viewer(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of every keyword fact for admins and for others."""
     return kw.revenue_for_viewer(_facts(Tables(spark, root)))
 
 
 def keyword_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword fact sums per type tag and keyword, with a grand total."""
     return kw.keyword_rollup(_facts(Tables(spark, root)))
 
 
 def keyword_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword KPIs per type tag and keyword, with a grand total."""
     t = Tables(spark, root)
     return kw.keyword_kpis(kw.attach_cpc_setting(_facts(t), t.adgroup))
 
 
 def percent_text(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rates as whole-percent text per type tag and keyword."""
     t = Tables(spark, root)
     return kw.percent_text(kw.attach_cpc_setting(_facts(t), t.adgroup))
 

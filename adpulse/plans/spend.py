@@ -25,59 +25,73 @@ def _import(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Header-keyed cells of every report line after its file's header."""
     return report_csv.read_report_csv(Tables(spark, root).cost_report_line)
 
 
 def drop_non_data_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Report lines whose first column starts with a digit."""
     return _import(spark, root)["data"]
 
 
 def normalize_vendor_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The seven spend columns of every data line, typed."""
     return _import(spark, root)["normalized"]
 
 
 def missing_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose header lacks required spend columns."""
     return _import(spark, root)["missing"]
 
 
 def infer_date_format(spark: SparkSession, root: str) -> DataFrame:
+    """Date format of every file."""
     return _import(spark, root)["formats"]
 
 
 def invalid_date_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines whose date does not fit their file's format."""
     return ops.invalid_date_rows(_import(spark, root)["dated"])
 
 
 def report_date_to_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar date and local-midnight epoch of every valid line."""
     return ops.report_date_to_epoch(_import(spark, root)["dated"])
 
 
 def daily_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cost, clicks, impressions and score per file and ad group name."""
     return _import(spark, root)["rollup"].select(*ROLLUP_COLUMNS)
 
 
 def adgroup_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every name pair each ad group answers to, per account."""
     t = Tables(spark, root)
     return ops.adgroup_names(t.adgroup, t.account)
 
 
 def resolve_adgroups(spark: SparkSession, root: str) -> DataFrame:
+    """Ad group of every reported name pair, or NULL."""
     return _import(spark, root)["resolved"]
 
 
 def unmapped_adgroups(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, the name pairs that match no ad group."""
     return _import(spark, root)["unmapped"]
 
 
 def unmapped_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The first 30 unmapped name pairs per file."""
     return ops.unmapped_sample(_import(spark, root)["unmapped"])
 
 
 def import_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of every uploaded file."""
     return _import(spark, root)["manifest"]
 
 
 def date_span(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct report dates of every accepted file."""
     r = _import(spark, root)
     return ops.date_span(r["dated"], r["accepted"])
 

@@ -95,6 +95,7 @@ def keyed_cells(header: Column, fields: Column) -> Column:
 
 
 def cells_after_header(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Header-keyed cells of the lines after each file's header line."""
     body = parsed.join(headers, "file_id").filter(F.col("line_no") > F.col("header_line_no"))
     return body.select("file_id", "line_no", keyed_cells(F.col("header"), F.col("fields")).alias("cells"))
 

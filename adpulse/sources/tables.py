@@ -8,6 +8,7 @@ from adpulse.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table `name` under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

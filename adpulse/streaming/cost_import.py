@@ -66,6 +66,7 @@ class BatchImporter:
 
 
 def run_cost_import_stream(spark: SparkSession, root: str, folder: str, max_files: int = 1) -> BatchImporter:
+    """Consumes all available report lines under `root` with the streaming import."""
     t = Tables(spark, root)
     importer = BatchImporter(spark, folder, t.adgroup, t.account)
     query = (read_stream(spark, root, "cost_report_line", max_files).writeStream.foreachBatch(importer)

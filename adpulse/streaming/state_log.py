@@ -32,6 +32,7 @@ KEPT_SCHEMA = StructType([
 
 
 def advance_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Takes one device's new events in arrival order against its kept state."""
     (vpn_id,) = key
     last_id, last_state, last_at = state.get if state.exists else (None, None, None)
     rows = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable")
@@ -71,5 +72,6 @@ def run_state_log(spark: SparkSession, root: str, folder: str, max_files: int =
 
 
 def stream_state_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the streaming state log over device_event under `root` and returns it."""
     from adpulse.session import job_folder
     return run_state_log(spark, root, job_folder(spark, "state_log_stream", root))
