@@ -229,3 +229,18 @@ SELECT submission_id, pos,
 FROM (SELECT DISTINCT submission_id, pos, weight FROM weight_submission WHERE weight > 0)
 WINDOW w AS (PARTITION BY submission_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+ENCODE_KEYWORDS_SQL = """
+WITH texts AS (
+  SELECT DISTINCT CASE WHEN trim(revkw) = 'null' THEN '' ELSE trim(revkw) END AS keyword FROM weight_submission
+), known AS (
+  SELECT rev_keyword AS keyword, min(rev_keyword_id) AS keyword_id FROM click_summary_revkw
+  WHERE rev_keyword IS NOT NULL GROUP BY rev_keyword
+), base AS (
+  SELECT coalesce(max(rev_keyword_id), 0) AS top FROM click_summary_revkw WHERE rev_keyword IS NOT NULL
+)
+SELECT t.keyword, k.keyword_id, false AS is_new FROM texts t JOIN known k ON k.keyword = t.keyword
+UNION ALL
+SELECT keyword, CAST((SELECT top FROM base) + row_number() OVER (ORDER BY keyword) AS BIGINT), true
+FROM texts WHERE keyword NOT IN (SELECT keyword FROM known)
+"""
