@@ -543,6 +543,18 @@ def account_domains(account_device_rows: DataFrame) -> DataFrame:
              F.col("d.device_state").alias("device_state"), "domains")
 
 
+def jvm_zone_names(spark, zone: str) -> dict[int, str]:
+    """{UTC offset in hours: short name} of a zone's standard and daylight
+    time, as the JVM's time-zone rules name them."""
+    tz = spark.sparkContext._jvm.java.util.TimeZone.getTimeZone(zone)
+    short = spark.sparkContext._jvm.java.util.TimeZone.SHORT
+    raw = tz.getRawOffset() // 3_600_000
+    names = {raw: tz.getDisplayName(False, short)}
+    if tz.getDSTSavings():
+        names[raw + tz.getDSTSavings() // 3_600_000] = tz.getDisplayName(True, short)
+    return names
+
+
 def last_check_time(account_device_rows: DataFrame, as_of: int = DEFAULT_AS_OF,
                     zone: str = "America/Vancouver",
                     zone_names: dict[int, str] | None = None) -> DataFrame:
@@ -551,8 +563,10 @@ def last_check_time(account_device_rows: DataFrame, as_of: int = DEFAULT_AS_OF,
     Up: the older of the two calls. Down: as_of floored to 4 minutes if the
     inbound call is older than the outbound one (a missing call is oldest),
     else to 10 minutes. Truncated to the minute and shown in `zone` with its
-    abbreviation (`zone_names` maps a UTC offset in hours to it)."""
-    zone_names = zone_names or {-8: "PST", -7: "PDT"}
+    abbreviation. `zone_names` maps a UTC offset in hours to the
+    abbreviation; by default the names come from the JVM's zone rules, the
+    same rules Spark uses to convert the time."""
+    zone_names = zone_names or jvm_zone_names(account_device_rows.sparkSession, zone)
     first = account_device_rows.groupBy("account_story_id").agg(
         F.min_by(F.struct("device_id", "is_up", "date_lastcall_in", "date_lastcall_out"),
                  "device_id").alias("d"),
