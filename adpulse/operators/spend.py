@@ -233,14 +233,14 @@ def format_parts(formats: DataFrame) -> DataFrame:
 
 
 def dated_rows(normalized: DataFrame, formats: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Rows whose date starts with a digit, with the parsed calendar date
-    (NULL when it does not fit the file's format or is not a real date:
-    two-digit years 70-99 are 19xx, else 20xx) and the epoch of local
-    midnight in the account's zone."""
-    rows = normalized.filter(starts_with_digit(F.col("date"))).join(
+    """Every normalized row, flagged `digit_date` when its date starts with a
+    digit, with the parsed calendar date (NULL when it does not fit the
+    file's format or is not a real date: two-digit years 70-99 are 19xx,
+    else 20xx) and the epoch of local midnight in the account's zone."""
+    rows = normalized.withColumn("digit_date", starts_with_digit(F.col("date"))).join(
         format_parts(formats), "file_id", "left").join(uploads.select("file_id", "account_timezone"), "file_id")
     text = strip_ws(F.col("date"))
-    fits = F.coalesce(F.regexp_like(text, F.col("_pat")), F.lit(False))
+    fits = F.col("digit_date") & F.coalesce(F.regexp_like(text, F.col("_pat")), F.lit(False))
 
     def part(idx: str) -> Column:
         return F.when(fits & F.col(idx).isNotNull(),
@@ -261,7 +261,7 @@ def dated_rows(normalized: DataFrame, formats: DataFrame, uploads: DataFrame) ->
 
 def invalid_date_rows(dated: DataFrame) -> DataFrame:
     """Data rows whose date does not fit the file's format as a real date."""
-    return dated.filter(~F.col("valid_date")).select("file_id", "line_no", "date")
+    return dated.filter(F.col("digit_date") & ~F.col("valid_date")).select("file_id", "line_no", "date")
 
 
 def report_date_to_epoch(dated: DataFrame) -> DataFrame:
@@ -357,19 +357,20 @@ def unmapped_sample(unmapped: DataFrame, size: int = UNMAPPED_SAMPLE_SIZE) -> Da
 # --- verdicts ---------------------------------------------------------------------
 
 def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataFrame,
-                    normalized: DataFrame, dated: DataFrame, formats: DataFrame,
+                    dated: DataFrame, formats: DataFrame,
                     vendors: list[str] | None = None, oversized: DataFrame | None = None) -> DataFrame:
     """One verdict per file: reasons in a fixed order, status, vendor, date
-    format and the span of valid dates (NULL for rejected files)."""
+    format and the span of valid dates (NULL for rejected files). Number and
+    date checks come from one aggregation over the dated rows."""
     vendors = vendors or list(VENDOR_HEADERS)
-    bad_numbers = normalized.groupBy("file_id").agg(F.max(F.col("bad_number").cast("int")).alias("bn"))
-    date_stats = dated.groupBy("file_id").agg(
-        F.count_if(~F.col("valid_date")).alias("n_bad"), F.count_if("valid_date").alias("n_ok"),
+    row_stats = dated.groupBy("file_id").agg(
+        F.max(F.col("bad_number").cast("int")).alias("bn"),
+        F.count_if(F.col("digit_date") & ~F.col("valid_date")).alias("n_bad"),
+        F.count_if("valid_date").alias("n_ok"),
         F.min("date_value").alias("min_d"), F.max("date_value").alias("max_d"))
     j = (uploads.join(headers_found.select("file_id", F.lit(True).alias("has_header")), "file_id", "left")
          .join(missing.select("file_id", F.lit(True).alias("has_missing")), "file_id", "left")
-         .join(bad_numbers, "file_id", "left").join(date_stats, "file_id", "left")
-         .join(formats, "file_id", "left"))
+         .join(row_stats, "file_id", "left").join(formats, "file_id", "left"))
     if oversized is not None:
         j = j.join(oversized.select("file_id", F.lit(True).alias("too_big")).distinct(), "file_id", "left")
     checks = {
@@ -425,8 +426,8 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
                headers: dict[str, dict[str, str]] | None = None) -> dict[str, DataFrame]:
     """The whole import of text reports as named DataFrames sharing one plan."""
     reports = ParsedReports(cost_report_line)
-    out = import_parsed(reports.cells, reports.headers, upload_records(cost_report_line), adgroup, account,
-                        headers)
+    uploads = reports.files.select("file_id", "account_id", "account_type", "account_timezone", "date_format")
+    out = import_parsed(reports.cells, reports.headers, uploads, adgroup, account, headers)
     out["reports"] = reports
     out["cached"] += [reports.cells, reports.parsed]
     return out
@@ -463,8 +464,7 @@ def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame,
     resolved = resolve_adgroups(rollup, names)
     missing = missing_required_columns(header_rows, uploads, headers)
     headers_found = header_rows.select("file_id")
-    manifest = import_manifest(uploads, headers_found, missing, normalized, dated, formats,
-                               list(headers), oversized)
+    manifest = import_manifest(uploads, headers_found, missing, dated, formats, list(headers), oversized)
     accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
     cost = rollup.join(accepted, "file_id", "left_semi").join(
         resolved, ["account_id", "campaign_name", "adgroup_name"], "left").select(

@@ -51,21 +51,32 @@ def distinct_lines(cost_report_line: DataFrame) -> DataFrame:
     return cost_report_line.dropDuplicates(["file_id", "line_no"])
 
 
-def file_separators(lines: DataFrame) -> DataFrame:
-    """(file_id, sep): the most frequent of comma, tab and semicolon counted
-    outside quotes over the whole file."""
-    counted = lines.select("file_id", unquoted_text(clean_line(F.col("text"))).alias("u"))
-    sums = counted.groupBy("file_id").agg(*[F.sum(_count(F.col("u"), s)).alias(f"n{i}")
-                                             for i, s in enumerate(SEPARATORS)])
+UPLOAD_FIELDS = ["account_id", "account_type", "account_timezone", "date_format"]
+
+
+def file_facts(lines: DataFrame) -> DataFrame:
+    """One row per file: its upload record (repeated on every line) and its
+    separator, the most frequent of comma, tab and semicolon counted outside
+    quotes over the whole file. One aggregation serves both."""
+    counted = lines.select("file_id", *[c for c in UPLOAD_FIELDS if c in lines.columns],
+                           unquoted_text(clean_line(F.col("text"))).alias("u"))
+    sums = counted.groupBy("file_id").agg(
+        *[F.max(c).alias(c) for c in UPLOAD_FIELDS if c in lines.columns],
+        *[F.sum(_count(F.col("u"), s)).alias(f"n{i}") for i, s in enumerate(SEPARATORS)])
     n0, n1, n2 = F.col("n0"), F.col("n1"), F.col("n2")
     sep = F.when((n0 >= n1) & (n0 >= n2), ",").when(n1 >= n2, "\t").otherwise(";")
-    return sums.select("file_id", sep.alias("sep"))
+    return sums.select("file_id", *[c for c in UPLOAD_FIELDS if c in lines.columns], sep.alias("sep"))
+
+
+def file_separators(lines: DataFrame) -> DataFrame:
+    """(file_id, sep) of every file."""
+    return file_facts(lines).select("file_id", "sep")
 
 
-def parsed_lines(cost_report_line: DataFrame) -> DataFrame:
+def parsed_lines(cost_report_line: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every line of at least 2 fields, as (file_id, line_no, fields)."""
     lines = distinct_lines(cost_report_line)
-    seps = file_separators(lines)
+    seps = (facts if facts is not None else file_facts(lines)).select("file_id", "sep")
     fields = lines.join(seps, "file_id").select(
         "file_id", "line_no", split_fields(clean_line(F.col("text")), F.col("sep")).alias("fields"))
     return fields.filter(F.size("fields") >= 2)
@@ -118,7 +129,8 @@ class ParsedReports:
 
     def __init__(self, cost_report_line: DataFrame):
         from pyspark import StorageLevel
-        self.parsed = parsed_lines(cost_report_line).persist(StorageLevel.MEMORY_AND_DISK)
+        self.files = file_facts(distinct_lines(cost_report_line))
+        self.parsed = parsed_lines(cost_report_line, self.files).persist(StorageLevel.MEMORY_AND_DISK)
         self.headers = header_lines(self.parsed)
         self.cells = cells_after_header(self.parsed, self.headers).persist(StorageLevel.MEMORY_AND_DISK)
 
