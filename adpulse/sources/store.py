@@ -93,10 +93,14 @@ class DayPartitionedTable:
         self.schema = schema
         self.day_col = day_col
         self.log = TableStore(spark, f"{self.base}/_log")
+        self._commits: list | None = None
 
     def commits(self) -> list:
-        df = self.log.read("commits")
-        return [] if df is None else sorted(df.collect(), key=lambda r: r["run"])
+        """Committed runs, oldest first (read once until the next write)."""
+        if self._commits is None:
+            df = self.log.read("commits")
+            self._commits = [] if df is None else sorted(df.collect(), key=lambda r: r["run"])
+        return self._commits
 
     def next_run(self) -> int:
         runs = [c["run"] for c in self.commits()]
@@ -150,4 +154,5 @@ class DayPartitionedTable:
         row = self.spark.createDataFrame([tuple(values)], StructType(fields))
         log = row if previous is None else previous.unionByName(row, allowMissingColumns=True)
         self.log.write("commits", log.coalesce(1))
+        self._commits = None
         return run
