@@ -244,3 +244,8 @@ UNION ALL
 SELECT keyword, CAST((SELECT top FROM base) + row_number() OVER (ORDER BY keyword) AS BIGINT), true
 FROM texts WHERE keyword NOT IN (SELECT keyword FROM known)
 """
+
+
+def keyword_weight_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weight change per keyword at every replacement of a map's weight set."""
+    return wt.keyword_weight_drift(Tables(spark, root).weight_submission)

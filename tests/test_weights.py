@@ -164,3 +164,36 @@ def test_known_keywords_keep_their_ids(spark, root):
             assert (r.keyword_id, r.is_new) == (known[r.keyword], False)
         else:
             assert r.is_new and r.keyword_id > top
+
+
+def test_weight_drift_matches_sequential_replay(spark, case):
+    root, (_, current, history) = case
+    rows = pq.read_table(f"{root}/weight_submission.parquet").to_pylist()
+    status, _, _ = sequential_replay(rows)
+    subs = {}
+    for r in {(x["submission_id"], x["pos"]): x for x in rows}.values():
+        subs.setdefault(r["submission_id"], []).append(r)
+    order = sorted(subs, key=lambda s: (subs[s][0]["submitted_at"], s))
+    last = {}
+    want = set()
+
+    def totals(sid):
+        t = {}
+        for r in subs[sid]:
+            if r["weight"] > 0:
+                k = r["revkw"].strip(" ")
+                k = "" if k == "null" else k
+                t[(r["typetag_id"], k)] = t.get((r["typetag_id"], k), 0) + r["weight"]
+        return t
+    for sid in order:
+        if status[sid] != "applied":
+            continue
+        m = subs[sid][0]["map_master_id"]
+        if m in last:
+            old, new = totals(last[m]), totals(sid)
+            for key in set(old) | set(new):
+                o, n = old.get(key, 0), new.get(key, 0)
+                want.add((sid, m, subs[sid][0]["submitted_at"], key[0], key[1], o, n, n - o))
+        last[m] = sid
+    got = {tuple(r) for r in plans.keyword_weight_drift(spark, root).collect()}
+    assert got == want
