@@ -53,7 +53,7 @@ def chunk_parts(docs: DataFrame) -> DataFrame:
 def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines (doc_id, _text, pos) in runs of at least `min_words` words that, by
     hash, a document with a smaller id has too; `source` is the line there."""
-    parts = chunk_parts(docs).withColumn("part", F.explode("parts")).drop("parts")
+    parts = chunk_parts(docs).checkpoint().withColumn("part", F.explode("parts")).drop("parts")
     place = F.struct("doc_id", "_text", "pos")
     known = (parts.groupBy("part").agg(F.min(place).alias("source"), F.max("doc_id").alias("last"))
              .filter(F.col("source.doc_id") < F.col("last")).drop("last"))
@@ -74,13 +74,13 @@ def _same_bytes(docs: DataFrame, shared: DataFrame) -> DataFrame:
     wanted = (shared.select(*_ROW, "pos", "words", "source")
               .unionByName(shared.select("source.*").distinct(), allowMissingColumns=True)
               .groupBy(*_ROW).agg(F.collect_list(F.struct("pos", "words", "source")).alias("wanted")))
-    lines = (docs.dropDuplicates(_ROW).join(wanted, _ROW)
+    lines = (docs.join(wanted, _ROW)
              .select(*_ROW, F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
              .select(*_ROW, "w.*", F.get("lines", F.col("w.pos")).alias("line")))
     sources = lines.filter(F.col("source").isNull()).select(
         F.struct(*_ROW, "pos").alias("source"), F.col("line").alias("source_line"))
     return (lines.filter(F.col("source").isNotNull()).join(sources, "source")
-            .filter(F.col("line") == F.col("source_line")).select(*_ROW, "pos", "words"))
+            .filter(F.col("line") == F.col("source_line")).select(*_ROW, "pos", "words").distinct())
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
