@@ -59,28 +59,37 @@ def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .filter(F.col("source.doc_id") < F.col("last")).drop("last"))
     found = (parts.join(known, "part").filter(F.col("doc_id") > F.col("source.doc_id"))
              .groupBy(*_ROW, "pos").agg(F.first("words").alias("words"), F.min("source").alias("source")))
-    return _long_runs(found, min_words)
+    return _long_runs(found, _ROW, min_words)
 
 
-def _long_runs(lines: DataFrame, min_words: int) -> DataFrame:
+def _long_runs(lines: DataFrame, row: list[str], min_words: int) -> DataFrame:
     """Those of the given lines that lie in runs of at least `min_words` words."""
-    run = F.col("pos") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("pos"))
-    total = F.sum("words").over(Window.partitionBy(*_ROW, "run"))
+    run = F.col("pos") - F.row_number().over(Window.partitionBy(*row).orderBy("pos"))
+    total = F.sum("words").over(Window.partitionBy(*row, "run"))
     return lines.withColumn("run", run).withColumn("total", total).filter(F.col("total") >= min_words).drop("run", "total")
 
 
+def _row_key(text_hash: Column) -> Column:
+    """Names a row of the documents. It is never null, so rows without an id are found too."""
+    return F.concat_ws(":", "doc_id", text_hash)
+
+
 def _same_bytes(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared lines whose text equals that of their source byte for byte."""
-    wanted = (shared.select(*_ROW, "pos", "words", "source")
-              .unionByName(shared.select("source.*").distinct(), allowMissingColumns=True)
-              .groupBy(*_ROW).agg(F.collect_list(F.struct("pos", "words", "source")).alias("wanted")))
-    lines = (docs.join(wanted, _ROW)
-             .select(*_ROW, F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-             .select(*_ROW, "w.*", F.get("lines", F.col("w.pos")).alias("line")))
+    """The shared lines (doc_id, _row, pos, words) whose text equals that of
+    their source byte for byte."""
+    source = F.concat_ws(":", "source.doc_id", "source.doc_id", "source._text", "source.pos").alias("source")
+    wanted = (shared.select(_row_key(F.col("_text")).alias("_row"), "pos", "words", source)
+              .unionByName(shared.select("source.*").distinct().select(_row_key(F.col("_text")).alias("_row"), "pos"),
+                           allowMissingColumns=True)
+              .groupBy("_row").agg(F.collect_list(F.struct("pos", "words", "source")).alias("wanted")))
+    # Joined from the left, as by the caller, so that Spark shuffles the texts only once.
+    lines = (docs.join(wanted, "_row", "left")
+             .select("doc_id", "_row", F.split("text", "\n").alias("lines"), F.explode_outer("wanted").alias("w"))
+             .select("doc_id", "_row", "w.*", F.get("lines", F.col("w.pos")).alias("line")).filter(F.col("pos").isNotNull()))
     sources = lines.filter(F.col("source").isNull()).select(
-        F.struct(*_ROW, "pos").alias("source"), F.col("line").alias("source_line"))
+        F.concat_ws(":", "doc_id", "_row", "pos").alias("source"), F.col("line").alias("source_line"))
     return (lines.filter(F.col("source").isNotNull()).join(sources, "source")
-            .filter(F.col("line") == F.col("source_line")).select(*_ROW, "pos", "words").distinct())
+            .filter(F.col("line") == F.col("source_line")).select("doc_id", "_row", "pos", "words").distinct())
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -92,18 +101,19 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     rob each other. A text of which nothing is left becomes empty.
     """
     work_dir(docs.sparkSession)  # the shared lines are kept in the shared folder
-    docs = docs.drop("n_lines", "n_removed", "_text").withColumn("_text", F.xxhash64("text"))
+    docs = docs.drop("n_lines", "n_removed", "_row")
+    columns = docs.columns
+    docs = docs.withColumn("_row", _row_key(F.xxhash64("text")))
     shared = shared_lines(docs, min_words).checkpoint()
-    removed = (_long_runs(_same_bytes(docs.select("doc_id", "_text", "text"), shared), min_words)
-               .groupBy(*_ROW).agg(F.collect_list("pos").alias("_removed")))
+    removed = (_long_runs(_same_bytes(docs, shared), ["doc_id", "_row"], min_words)
+               .groupBy("_row").agg(F.collect_list("pos").alias("_removed")))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    columns = [c for c in docs.columns if c not in ("_text", "text")]
-    return docs.join(removed, _ROW, "left").select(
-        *columns, text.alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+    return docs.join(removed, "_row", "left").select(
+        *(text.alias(c) if c == "text" else F.col(c) for c in columns),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
