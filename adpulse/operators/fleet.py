@@ -301,22 +301,22 @@ def account_slot_state(device: DataFrame, account: DataFrame) -> DataFrame:
 # --- call-home log ----------------------------------------------------------
 
 def distinct_events(device_event: DataFrame) -> DataFrame:
-    """Exact repeats share an id; keep one of each."""
+    """Exact repeats share an id; keep one of each. Filter first: then only
+    the events in question are shuffled."""
     return device_event.dropDuplicates(["id"])
 
 
 def latest_score(device_event: DataFrame) -> DataFrame:
     """Newest score per vpn_id (latest created_at, then highest id)."""
-    scores = distinct_events(device_event).filter(
-        (F.col("kind") == "score") & F.col("score_percent").isNotNull()
-    ).select("vpn_id", F.col("id").alias("score_id"), "score_percent", "created_at")
+    scores = distinct_events(device_event.filter(
+        (F.col("kind") == "score") & F.col("score_percent").isNotNull())).select("vpn_id", F.col("id").alias("score_id"), "score_percent", "created_at")
     return latest_by(scores, ["vpn_id"], ["created_at", "score_id"], "s").select(
         "vpn_id", "score_id", "score_percent", "created_at")
 
 
 def daily_call_uptime(device_event: DataFrame) -> DataFrame:
     """Inbound calls per device and UTC day, and min(1, calls / 360)."""
-    calls = distinct_events(device_event).filter(F.col("kind") == "call_in")
+    calls = distinct_events(device_event.filter(F.col("kind") == "call_in"))
     day = F.date_from_unix_date(F.floor(epoch_seconds("created_at") / 86400).cast("int"))
     out = calls.groupBy("vpn_id", day.alias("day")).agg(F.count(F.lit(1)).alias("calls"))
     return out.withColumn("uptime", F.least(F.lit(1.0), F.col("calls") / F.lit(86400 / CALL_PERIOD_SECONDS)))
@@ -330,9 +330,8 @@ def state_transitions(device_event: DataFrame) -> DataFrame:
     latest earlier day, found from one summary row per (device, day). So a
     device with a huge share of the events is still spread over many tasks.
     """
-    ev = distinct_events(device_event).filter(
-        (F.col("kind") == "state") & F.col("state").isNotNull()
-    ).select(F.col("id").alias("event_id"), "vpn_id", "state", "created_at",
+    ev = distinct_events(device_event.filter(
+        (F.col("kind") == "state") & F.col("state").isNotNull())).select(F.col("id").alias("event_id"), "vpn_id", "state", "created_at",
              F.floor(epoch_seconds("created_at") / 86400).alias("day"))
     in_day = Window.partitionBy("vpn_id", "day").orderBy("created_at", "event_id")
     ev = ev.withColumn("prev_in_day", F.lag("state").over(in_day)).withColumn(

@@ -62,6 +62,14 @@ def _vendor_value(field: str, headers: dict[str, dict[str, str]]) -> Column:
     return expr
 
 
+def _number(text: Column, kind: str) -> Column:
+    """The text as a number of type `kind`, or NULL. Whole numbers may be written as 12.0."""
+    if kind not in ("int", "long", "bigint"):
+        return text.try_cast(kind)
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.try_cast(kind))
+
+
 def normalize_vendor_columns(data_rows: DataFrame, uploads: DataFrame,
                              headers: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """The seven spend columns under our names, typed. Grouping commas are
@@ -80,7 +88,7 @@ def normalize_vendor_columns(data_rows: DataFrame, uploads: DataFrame,
     blank = {f: F.col(f"_num_{f}").isNull() | F.col(f"_num_{f}").isin(*EMPTY_NUMBERS) for f in NUMERIC_TYPES}
     typed = typed.select(
         "file_id", "line_no", "account_id", "date", "campaign_name", "adgroup_name",
-        *[F.when(~blank[f], F.col(f"_num_{f}").try_cast(t)).alias(f) for f, t in NUMERIC_TYPES.items()],
+        *[F.when(~blank[f], _number(F.col(f"_num_{f}"), t)).alias(f) for f, t in NUMERIC_TYPES.items()],
         *[(~blank[f]).alias(f"_has_{f}") for f in NUMERIC_TYPES])
     bad = [F.col(f"_has_{f}") & F.col(f).isNull() for f in NUMERIC_TYPES]
     bad_number = bad[0] | bad[1] | bad[2] | bad[3]
@@ -252,10 +260,12 @@ def dated_rows(normalized: DataFrame, formats: DataFrame, uploads: DataFrame) ->
     rows = rows.select("*", F.try_to_date(text_date, "yyyy-MM-dd").alias("_cal"))
     cal = F.col("_cal")
     zone = F.coalesce("account_timezone", F.lit("UTC"))
-    midnight = F.make_timestamp(F.year(cal), F.month(cal), F.dayofmonth(cal), F.lit(0), F.lit(0),
+    midnight = F.try_make_timestamp(F.year(cal), F.month(cal), F.dayofmonth(cal), F.lit(0), F.lit(0),
                                 F.lit(0).cast("decimal(8,6)"), zone)
-    out = rows.select("*", cal.isNotNull().alias("valid_date"), cal.alias("date_value"),
-                      F.unix_seconds(midnight).alias("date_epoch"))
+    # An unknown time zone makes a file's dates invalid, and leaves other files alone.
+    rows = rows.select("*", F.unix_seconds(midnight).alias("date_epoch"))
+    out = rows.select("*", F.col("date_epoch").isNotNull().alias("valid_date"),
+                      F.when(F.col("date_epoch").isNotNull(), cal).alias("date_value"))
     return out.drop("_pat", "_yi", "_mi", "_di", "_ys", "_ms", "_ds", "_cal")
 
 
@@ -273,13 +283,13 @@ def report_date_to_epoch(dated: DataFrame) -> DataFrame:
 def daily_cost_rollup(dated: DataFrame, qs_mode: str = "weighted") -> DataFrame:
     """Cost, clicks and impressions summed per (file, day, campaign, ad group)
     with a click-weighted quality score: weight max(clicks, 1), or
-    max(impressions, 1) without clicks, 1 without both; rows with no or a 0
-    score are skipped. `qs_mode="first"` takes the score of the group's first
+    impressions without clicks, 1 without both; rows with no or a 0 score are
+    skipped, and a group whose weights are all 0 has no score. `qs_mode="first"` takes the score of the group's first
     line instead (NULL if that score is missing or 0)."""
     rows = dated.filter("valid_date")
     # greatest() skips NULLs, so the fall-backs are explicit.
     weight = (F.when(F.col("clicks").isNotNull(), F.greatest(F.col("clicks"), F.lit(1)))
-              .when(F.col("impressions").isNotNull(), F.greatest(F.col("impressions"), F.lit(1)))
+              .when(F.col("impressions").isNotNull(), F.col("impressions"))
               .otherwise(F.lit(1)))
     scored = F.col("qs").isNotNull() & (F.col("qs") != 0)
     agg = rows.groupBy("file_id", F.col("date_value").alias("date"), "campaign_name", "adgroup_name").agg(
@@ -296,7 +306,7 @@ def daily_cost_rollup(dated: DataFrame, qs_mode: str = "weighted") -> DataFrame:
         agg = agg.join(first, ["file_id", "date", "campaign_name", "adgroup_name"])
         qs = F.when(F.col("_first") != 0, F.col("_first").cast("double"))
     else:
-        qs = F.col("_wq").cast("double") / F.col("_w").cast("double")
+        qs = F.try_divide(F.col("_wq").cast("double"), F.col("_w").cast("double"))
     return agg.select("file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name",
                       "cost", "clicks", "impressions", qs.alias("qs"), "first_line_no")
 
@@ -358,7 +368,7 @@ def unmapped_sample(unmapped: DataFrame, size: int = UNMAPPED_SAMPLE_SIZE) -> Da
 
 def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataFrame,
                     dated: DataFrame, formats: DataFrame,
-                    vendors: list[str] | None = None, oversized: DataFrame | None = None) -> DataFrame:
+                    vendors: list[str] | None = None) -> DataFrame:
     """One verdict per file: reasons in a fixed order, status, vendor, date
     format and the span of valid dates (NULL for rejected files). Number and
     date checks come from one aggregation over the dated rows."""
@@ -371,8 +381,6 @@ def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataF
     j = (uploads.join(headers_found.select("file_id", F.lit(True).alias("has_header")), "file_id", "left")
          .join(missing.select("file_id", F.lit(True).alias("has_missing")), "file_id", "left")
          .join(row_stats, "file_id", "left").join(formats, "file_id", "left"))
-    if oversized is not None:
-        j = j.join(oversized.select("file_id", F.lit(True).alias("too_big")).distinct(), "file_id", "left")
     checks = {
         "unknown_vendor": ~F.coalesce(F.col("account_type").isin(*vendors), F.lit(False)),
         "no_header": F.col("has_header").isNull(),
@@ -381,11 +389,7 @@ def import_manifest(uploads: DataFrame, headers_found: DataFrame, missing: DataF
         "bad_date": F.coalesce(F.col("n_bad") > 0, F.lit(False)),
         "no_rows": F.coalesce(F.col("n_ok"), F.lit(0)) == 0,
     }
-    names = list(REASONS)
-    if oversized is not None:
-        checks["too_many_rows"] = F.col("too_big").isNotNull()
-        names.insert(1, "too_many_rows")
-    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in names]), lambda x: x.isNotNull())
+    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]), lambda x: x.isNotNull())
     rejected = F.size(reasons) > 0
     return j.select(
         "file_id", "account_id", F.col("account_type").alias("vendor"),
@@ -433,24 +437,8 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
     return out
 
 
-def import_workbooks(files: DataFrame, uploads: DataFrame, adgroup: DataFrame, account: DataFrame,
-                     headers: dict[str, dict[str, str]] | None = None,
-                     max_rows: int | None = None) -> dict[str, DataFrame]:
-    """The import of workbook uploads: `files` (file_id, content) and their
-    upload records `uploads` (file_id, account_id, account_type,
-    account_timezone, date_format). Sheets over the row cap are rejected with
-    reason 'too_many_rows'."""
-    from adpulse.sources.report_sheets import MAX_SHEET_ROWS, read_report_sheets
-    sheets = read_report_sheets(files, max_rows or MAX_SHEET_ROWS)
-    cells = sheets["cells"].persist(StorageLevel.MEMORY_AND_DISK)
-    out = import_parsed(cells, sheets["headers"], uploads, adgroup, account, headers, sheets["oversized"])
-    out["cached"].append(cells)
-    return out
-
-
 def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame, adgroup: DataFrame,
-                  account: DataFrame, headers: dict[str, dict[str, str]] | None = None,
-                  oversized: DataFrame | None = None) -> dict[str, DataFrame]:
+                  account: DataFrame, headers: dict[str, dict[str, str]] | None = None) -> dict[str, DataFrame]:
     """Checks, dates, rollup, names and verdicts over header-keyed cells."""
     headers = headers or VENDOR_HEADERS
     data = drop_non_data_rows(cells, header_rows)
@@ -464,7 +452,7 @@ def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame,
     resolved = resolve_adgroups(rollup, names)
     missing = missing_required_columns(header_rows, uploads, headers)
     headers_found = header_rows.select("file_id")
-    manifest = import_manifest(uploads, headers_found, missing, dated, formats, list(headers), oversized)
+    manifest = import_manifest(uploads, headers_found, missing, dated, formats, list(headers))
     accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
     cost = rollup.join(accepted, "file_id", "left_semi").join(
         resolved, ["account_id", "campaign_name", "adgroup_name"], "left").select(

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.scalars import phone_digits
 from adpulse.operators import fleet as ops
 from adpulse.operators.access import Viewer, scope_rows as scope
+from adpulse.session import job_folder
+from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
 
 
@@ -385,6 +388,22 @@ def rekey_devices(spark: SparkSession, root: str, mapping: DataFrame) -> DataFra
     return device_keys(stored)
 
 
+def append_leads(spark: SparkSession, root: str, leads: DataFrame, viewer: Viewer) -> DataFrame:
+    """Adds `leads` (phone digits, address) whose phone no stored lead has to the
+    stored leads, each with an id of its own, and returns those added. For
+    anyone but an admin nothing is added."""
+    from adpulse.operators.changes import append_with_ids, lead_table
+    stored = lead_table(Tables(spark, root).device).select(
+        phone_digits(F.col("lead_phone")).alias("phone"), F.lit(None).cast("string").alias("address"),
+        F.col("id").alias("lead_id"), F.lit(False).alias("added"))
+    if not viewer.is_admin:
+        return stored.filter("added").drop("added")
+    new = leads.join(stored, "phone", "left_anti").withColumn("added", F.lit(True))
+    store = TableStore(spark, job_folder(spark, "leads", root))
+    store.write("leads", append_with_ids(stored, new, ["phone"], "lead_id", viewer))
+    return store.read("leads").filter("added").select("phone", "address", "lead_id")
+
+
 ALLOCATE_FREE_IDS_SQL = """
 SELECT CAST(p * 10 AS BIGINT) AS id FROM range(1000, 10000) t(p)
 WHERE p NOT IN (SELECT TRY_CAST(substr(CAST(id AS VARCHAR), 1, 4) AS INTEGER) FROM device

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import keywords as kw
 from adpulse.operators import weights as wt
+from adpulse.session import job_folder
+from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
 
 REPORT_START = dt.date(2026, 12, 1)
@@ -18,7 +20,7 @@ SCOPE_TYPETAGS = [1, 2, 3]
 
 
 def _facts(t: Tables) -> DataFrame:
-    return kw.distinct_facts(t.click_summary_revkw)
+    return t.click_summary_revkw
 
 
 def _listed(spark: SparkSession, t: Tables) -> DataFrame:
@@ -33,8 +35,22 @@ def _listed(spark: SparkSession, t: Tables) -> DataFrame:
 # --- weight sets -------------------------------------------------------------
 
 def replace_weight_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Each map's stored weight rows after replaying all submissions."""
-    return wt.replace_weight_sets(Tables(spark, root).weight_submission)
+    """Replays all submissions and returns each map's stored weight rows.
+
+    The job's shared folder then holds the current rows, the snapshots of the
+    rows that were replaced, and the keyword dictionary with ids for new texts.
+    A replay writes the same tables; texts that the dictionary has keep their ids.
+    """
+    t = Tables(spark, root)
+    store = TableStore(spark, job_folder(spark, "weight_sets", root))
+    known = wt.known_keywords(t.click_summary_revkw)
+    if (stored := store.read("keywords")) is not None:
+        known = known.unionByName(stored.select("keyword_id", "keyword")).distinct()
+    submitted = wt.encode_keywords(wt.normalized_rows(t.weight_submission), known)
+    store.write("keywords", known.unionByName(submitted.select("keyword_id", "keyword")).distinct())
+    store.write("weight_history", wt.weight_history(t.weight_submission))
+    store.write("weight_sets", wt.replace_weight_sets(t.weight_submission))
+    return store.read("weight_sets")
 
 
 def weight_history(spark: SparkSession, root: str) -> DataFrame:
@@ -230,21 +246,6 @@ FROM (SELECT DISTINCT submission_id, pos, weight FROM weight_submission WHERE we
 WINDOW w AS (PARTITION BY submission_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-ENCODE_KEYWORDS_SQL = """
-WITH texts AS (
-  SELECT DISTINCT CASE WHEN trim(revkw) = 'null' THEN '' ELSE trim(revkw) END AS keyword FROM weight_submission
-), known AS (
-  SELECT rev_keyword AS keyword, min(rev_keyword_id) AS keyword_id FROM click_summary_revkw
-  WHERE rev_keyword IS NOT NULL GROUP BY rev_keyword
-), base AS (
-  SELECT coalesce(max(rev_keyword_id), 0) AS top FROM click_summary_revkw WHERE rev_keyword IS NOT NULL
-)
-SELECT t.keyword, k.keyword_id, false AS is_new FROM texts t JOIN known k ON k.keyword = t.keyword
-UNION ALL
-SELECT keyword, CAST((SELECT top FROM base) + row_number() OVER (ORDER BY keyword) AS BIGINT), true
-FROM texts WHERE keyword NOT IN (SELECT keyword FROM known)
-"""
-
 
 def keyword_weight_drift(spark: SparkSession, root: str) -> DataFrame:
     """Weight change per keyword at every replacement of a map's weight set."""

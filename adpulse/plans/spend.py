@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from adpulse.operators import spend as ops
-from adpulse.session import job_folder
+from adpulse.session import job_folder, work_dir
 from adpulse.sources import report_csv
 from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
@@ -24,6 +26,16 @@ def _import(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return ops.import_all(t.cost_report_line, t.adgroup, t.account)
 
 
+def _checked(spark: SparkSession, root: str, output: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+    """One output of the import's checks, computed and kept in the shared folder,
+    so that the tables cached for it can be released at once."""
+    work_dir(spark)
+    r = _import(spark, root)
+    result = output(r).checkpoint()
+    ops.release(r)
+    return result
+
+
 def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Header-keyed cells of every report line after its file's header."""
     return report_csv.read_report_csv(Tables(spark, root).cost_report_line)
@@ -31,37 +43,37 @@ def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_non_data_rows(spark: SparkSession, root: str) -> DataFrame:
     """Report lines whose first column starts with a digit."""
-    return _import(spark, root)["data"]
+    return _checked(spark, root, lambda r: r["data"])
 
 
 def normalize_vendor_columns(spark: SparkSession, root: str) -> DataFrame:
     """The seven spend columns of every data line, typed."""
-    return _import(spark, root)["normalized"]
+    return _checked(spark, root, lambda r: r["normalized"])
 
 
 def missing_required_columns(spark: SparkSession, root: str) -> DataFrame:
     """Files whose header lacks required spend columns."""
-    return _import(spark, root)["missing"]
+    return _checked(spark, root, lambda r: r["missing"])
 
 
 def infer_date_format(spark: SparkSession, root: str) -> DataFrame:
     """Date format of every file."""
-    return _import(spark, root)["formats"]
+    return _checked(spark, root, lambda r: r["formats"])
 
 
 def invalid_date_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data lines whose date does not fit their file's format."""
-    return ops.invalid_date_rows(_import(spark, root)["dated"])
+    return _checked(spark, root, lambda r: ops.invalid_date_rows(r["dated"]))
 
 
 def report_date_to_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Calendar date and local-midnight epoch of every valid line."""
-    return ops.report_date_to_epoch(_import(spark, root)["dated"])
+    return _checked(spark, root, lambda r: ops.report_date_to_epoch(r["dated"]))
 
 
 def daily_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily cost, clicks, impressions and score per file and ad group name."""
-    return _import(spark, root)["rollup"].select(*ROLLUP_COLUMNS)
+    return _checked(spark, root, lambda r: r["rollup"].select(*ROLLUP_COLUMNS))
 
 
 def adgroup_names(spark: SparkSession, root: str) -> DataFrame:
@@ -72,31 +84,41 @@ def adgroup_names(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_adgroups(spark: SparkSession, root: str) -> DataFrame:
     """Ad group of every reported name pair, or NULL."""
-    return _import(spark, root)["resolved"]
+    return _checked(spark, root, lambda r: r["resolved"])
 
 
 def unmapped_adgroups(spark: SparkSession, root: str) -> DataFrame:
     """Per file, the name pairs that match no ad group."""
-    return _import(spark, root)["unmapped"]
+    return _checked(spark, root, lambda r: r["unmapped"])
 
 
 def unmapped_sample(spark: SparkSession, root: str) -> DataFrame:
     """The first 30 unmapped name pairs per file."""
-    return ops.unmapped_sample(_import(spark, root)["unmapped"])
+    return _checked(spark, root, lambda r: ops.unmapped_sample(r["unmapped"]))
 
 
 def import_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict of every uploaded file."""
-    return _import(spark, root)["manifest"]
+    """Runs the import, which quarantines rejected files, and returns the verdict of every file."""
+    return run_import(spark, root).read("manifest")
+
+
+def quarantine_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the import and returns every raw line of the rejected files, to be mended and sent again."""
+    return run_import(spark, root).read("quarantine")
 
 
 def date_span(spark: SparkSession, root: str) -> DataFrame:
     """Distinct report dates of every accepted file."""
-    r = _import(spark, root)
-    return ops.date_span(r["dated"], r["accepted"])
+    return _checked(spark, root, lambda r: ops.date_span(r["dated"], r["accepted"]))
+
+
+def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every uploaded line of the rejected files, as it came, with the reasons."""
+    rejected = manifest.filter(F.col("status") == "rejected").select("file_id", "reasons")
+    return lines.select("file_id", "line_no", "account_id", "text").join(rejected, "file_id")
 
 
-def store_import(store: TableStore, r: dict[str, DataFrame]) -> None:
+def store_import(store: TableStore, lines: DataFrame, r: dict[str, DataFrame]) -> None:
     """Write one import: per-upload cost rows (partitioned by date), the
     per-account summary upserted, dates added to the allocation queue,
     quarantined lines of rejected files, then the manifest last.
@@ -111,12 +133,11 @@ def store_import(store: TableStore, r: dict[str, DataFrame]) -> None:
     cost = store.spark.read.parquet(store.path("cost_rows", version))
     stored = store.read("cost_summary")
     new_rows = cost.select(*SUMMARY_COLUMNS)
-    store.write("cost_summary", new_rows if stored is None else ops.upsert_summary(
+    store.write("cost_summary", ops.latest_per_key(new_rows) if stored is None else ops.upsert_summary(
         stored.select(*SUMMARY_COLUMNS), new_rows))
     queue = store.read_or_empty("allocation_queue", QUEUE_SCHEMA)
     store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
-    rejected = manifest.filter(F.col("status") == "rejected").select("file_id", "reasons")
-    store.write("quarantine", r["cells"].join(rejected, "file_id"))
+    store.write("quarantine", quarantined_lines(lines, manifest))
     store.write("manifest", manifest)
     manifest.unpersist()
 
@@ -126,7 +147,7 @@ def run_import(spark: SparkSession, root: str) -> TableStore:
     shared folder. Re-running over the same input gives the same tables."""
     store = TableStore(spark, job_folder(spark, "cost_import", root))
     r = _import(spark, root)
-    store_import(store, r)
+    store_import(store, Tables(spark, root).cost_report_line, r)
     ops.release(r)
     return store
 
@@ -172,4 +193,7 @@ def account_daily_spend_per_click(spark: SparkSession, root: str) -> DataFrame:
     r = _import(spark, root)
     summary = hourly_click_summary(t.click_cost, t.click_landing, t.click_impression, t.click_revenue,
                                    t.adgroup, t.account)
-    return per_click(r["cost"], summary, t.account)
+    work_dir(spark)
+    result = per_click(r["cost"], summary, t.account).checkpoint()
+    ops.release(r)
+    return result

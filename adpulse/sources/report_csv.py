@@ -37,18 +37,13 @@ def unquoted_text(line: Column) -> Column:
 
 def split_fields(line: Column, sep: Column) -> Column:
     """Split on the separator outside double quotes, then unquote fields that
-    start with a quote ('""' reads as one quote)."""
+    start with a quote ('""' reads as one quote, or as an empty field if alone)."""
     def split_on(ch: str) -> Column:
-        pattern = ("\\t" if ch == "\t" else "\\" + ch if ch in ".|" else ch) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-        return F.split(line, pattern, -1)
+        # Each field with the separator before it. Possessive, so long lines take linear time.
+        return F.regexp_extract_all(F.concat(F.lit(ch), line), F.lit(f'{ch}((?:[^"{ch}]++|"[^"]*+"?)*+)'), F.lit(1))
     raw = F.when(sep == ",", split_on(",")).when(sep == "\t", split_on("\t")).otherwise(split_on(";"))
-    return F.transform(raw, lambda f: F.when(F.ltrim(f).startswith('"'),
-                                             F.regexp_replace(strip_ws(f), '"("?)', "$1")).otherwise(f))
-
-
-def distinct_lines(cost_report_line: DataFrame) -> DataFrame:
-    """Lines equal in (file_id, line_no) are copies; keep one."""
-    return cost_report_line.dropDuplicates(["file_id", "line_no"])
+    return F.transform(raw, lambda f: F.when(strip_ws(f) == '""', "").when(
+        F.ltrim(f).startswith('"'), F.regexp_replace(strip_ws(f), '"("?)', "$1")).otherwise(f))
 
 
 UPLOAD_FIELDS = ["account_id", "account_type", "account_timezone", "date_format"]
@@ -68,16 +63,10 @@ def file_facts(lines: DataFrame) -> DataFrame:
     return sums.select("file_id", *[c for c in UPLOAD_FIELDS if c in lines.columns], sep.alias("sep"))
 
 
-def file_separators(lines: DataFrame) -> DataFrame:
-    """(file_id, sep) of every file."""
-    return file_facts(lines).select("file_id", "sep")
-
-
 def parsed_lines(cost_report_line: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every line of at least 2 fields, as (file_id, line_no, fields)."""
-    lines = distinct_lines(cost_report_line)
-    seps = (facts if facts is not None else file_facts(lines)).select("file_id", "sep")
-    fields = lines.join(seps, "file_id").select(
+    seps = (facts if facts is not None else file_facts(cost_report_line)).select("file_id", "sep")
+    fields = cost_report_line.join(seps, "file_id").select(
         "file_id", "line_no", split_fields(clean_line(F.col("text")), F.col("sep")).alias("fields"))
     return fields.filter(F.size("fields") >= 2)
 
@@ -129,7 +118,7 @@ class ParsedReports:
 
     def __init__(self, cost_report_line: DataFrame):
         from pyspark import StorageLevel
-        self.files = file_facts(distinct_lines(cost_report_line))
+        self.files = file_facts(cost_report_line)
         self.parsed = parsed_lines(cost_report_line, self.files).persist(StorageLevel.MEMORY_AND_DISK)
         self.headers = header_lines(self.parsed)
         self.cells = cells_after_header(self.parsed, self.headers).persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import spend as ops
-from adpulse.plans.spend import QUEUE_SCHEMA, SUMMARY_COLUMNS
+from adpulse.plans.spend import QUEUE_SCHEMA, SUMMARY_COLUMNS, quarantined_lines
 from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables, read_stream
 
@@ -41,15 +41,13 @@ class BatchImporter:
         return self.spark.read.parquet(path).filter(F.col("batch") < batch_id).select("file_id")
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
+        batch = lines.persist()
         earlier = self.judged_before(batch_id)
-        if earlier is not None:
-            lines = lines.join(earlier, "file_id", "left_anti")
+        lines = batch if earlier is None else batch.join(earlier, "file_id", "left_anti")
         r = ops.import_all(lines, self.adgroup, self.account)
-        rejected = r["manifest"].filter(F.col("status") == "rejected").select("file_id", "reasons")
         outputs = {
             "cost_rows": r["cost"],
-            "quarantine": r["cells"].join(rejected, "file_id"),
+            "quarantine": quarantined_lines(lines, r["manifest"]),
             "manifest": r["manifest"],
         }
         for name in ["cost_rows", "quarantine", "manifest"]:
@@ -59,10 +57,10 @@ class BatchImporter:
         self.store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
         summary = self.store.read("cost_summary")
         new_rows = cost.select(*SUMMARY_COLUMNS)
-        self.store.write("cost_summary", new_rows if summary is None else ops.upsert_summary(
+        self.store.write("cost_summary", ops.latest_per_key(new_rows) if summary is None else ops.upsert_summary(
             summary.select(*SUMMARY_COLUMNS), new_rows))
         ops.release(r)
-        lines.unpersist()
+        batch.unpersist()
 
 
 def run_cost_import_stream(spark: SparkSession, root: str, folder: str, max_files: int = 1) -> BatchImporter:

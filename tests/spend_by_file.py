@@ -247,7 +247,7 @@ def import_files(line_rows, adgroups, accounts):
                 if x["qs"] in (None, 0):
                     continue
                 w = max(x["clicks"], 1) if x["clicks"] is not None else (
-                    max(x["impressions"], 1) if x["impressions"] is not None else 1)
+                    x["impressions"] if x["impressions"] is not None else 1)
                 num += w * x["qs"]
                 den += w
             epoch = int(dt.datetime.combine(d, dt.time(0), tz).timestamp())
