@@ -38,6 +38,8 @@ def _grams(text: str) -> np.ndarray:
     characters is one gap. N-grams of gaps alone are left out."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     letter = _letters(codes)
+    if not letter.any():
+        return np.zeros(0, np.uint64)
     gap = ~letter
     keep = letter.copy()
     keep[1:] |= gap[1:] & letter[:-1]

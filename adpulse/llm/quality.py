@@ -128,6 +128,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     """
     fitted = labelled_texts(docs, labels, "quality", max_rows).mapInArrow(
         _fit, "weights binary, scale double, shift double").first()
+    if fitted is None:  # no row at all
+        return QualityModel(np.zeros(SLOTS, np.float32), 1.0, 0.0)
     return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.scale, fitted.shift)
 
 

@@ -95,6 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     Without any, every text scores 0.5."""
     fitted = labelled_texts(docs, labels, "toxic", max_rows).mapInArrow(
         _fit, "slots binary, weights binary, bias double").first()
+    if fitted is None:  # no row at all
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
     return ToxicityModel(np.frombuffer(fitted.slots, np.int64), np.frombuffer(fitted.weights), fitted.bias)
 
 
