@@ -5,7 +5,8 @@ as its number of occurrences; hashed darts fall on the regions at a steady rate,
 each for one coordinate of the signature, and a coordinate keeps its earliest
 dart. Only darts early enough to matter are thrown, so long texts cost little
 more than reading them. Documents that agree in a band of coordinates are
-candidates, and candidates are compared exactly.
+candidates, and candidates are compared exactly: first with a few of their band,
+then with all that are still in another group.
 """
 
 from __future__ import annotations
@@ -114,16 +115,15 @@ def _similarity(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
         yield pa.array(shared / np.maximum(1, total - shared), pa.float64())
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare among rows of (doc_id, band).
+def pairs_with_centres(shared: DataFrame) -> DataFrame:
+    """First pairs (a, b) to compare among `shared`, rows (doc_id, band, n) of
+    bands that n > 1 documents have.
 
-    Instead of all pairs of a band, its documents are compared with a few
-    centres: those that share most with others, one from each of CENTRES random
-    parts of the band. So pairs grow with the documents, not with their square,
-    and the original of many altered copies is found as their centre.
+    The documents of a band are compared with a few centres: those that share
+    most with others, one from each of CENTRES random parts of the band. The
+    original of many altered copies is found as their centre, so these linearly
+    many pairs put nearly all similar documents together.
     """
-    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = bands.join(sizes, "band").checkpoint()
     weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     part = F.pmod(F.xxhash64("doc_id", "band"), F.lit(CENTRES))
     centres = (shared.join(weight, "doc_id").groupBy("band", part.alias("part"))
@@ -133,6 +133,29 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
 
 
+def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """All pairs (a, b, root_a, root_b) of `shared` that have a band in common but
+    neither a group in `groups` (node, root) nor a row in `compared` (a, b).
+
+    A pair inside a group could link nothing new. Each band's largest group isn't
+    paired with itself, so a band costs its size times the documents outside that group.
+    """
+    rows = (shared.select("doc_id", "band").join(groups, F.col("doc_id") == F.col("node"), "left")
+            .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    sizes = rows.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").select("band", F.col("most.root").alias("largest")))
+    rows = rows.join(largest, "band").checkpoint()
+    outside = rows.filter("root != largest").select("band", F.col("doc_id").alias("x"), F.col("root").alias("root_x"))
+    turned = F.col("x") > F.col("doc_id")
+    return (outside.join(rows, "band")
+            .filter((F.col("root_x") != F.col("root")) & ((F.col("root") == F.col("largest")) | ~turned))
+            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"),
+                    F.when(turned, F.col("root")).otherwise(F.col("root_x")).alias("root_a"),
+                    F.when(turned, F.col("root_x")).otherwise(F.col("root")).alias("root_b"))
+            .distinct().join(compared, ["a", "b"], "left_anti"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row (doc_id, class_id) per document of `docs` (doc_id, text). Documents
     at least `similarity` alike, directly or through others, have one class,
@@ -149,15 +172,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = worded.join(firsts.select("content", F.col("first.doc_id").alias("first")), "content").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     bands = firsts.select("first.doc_id", F.explode("first.bands").alias("band"))
-    pairs = candidate_pairs(bands)
+    shared = bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band").checkpoint()
     texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    compared = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                .withColumn("similarity", F.arrow_udf(_similarity, "double")("text_a", "text_b")))
-    links = compared.filter(F.col("similarity") >= similarity).select("a", "b")
-    roots = connected_components(links.unionByName(copies))
-    return (sketches.select("doc_id").distinct().join(roots, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
+                .filter(F.arrow_udf(_similarity, "double")("text_a", "text_b") >= similarity))
+
+    first_pairs = pairs_with_centres(shared).checkpoint()
+    groups = connected_components(similar(first_pairs).select("a", "b").unionByName(copies))
+    joined = connected_components(similar(pairs_across_groups(shared, groups, first_pairs))
+                                  .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return (sketches.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", F.coalesce("root", "doc_id").alias("group"))
+            .join(joined, F.col("group") == F.col("node"), "left")
+            .select("doc_id", F.coalesce("root", "group").alias("class_id")))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -250,6 +250,20 @@ def test_near_duplicates_are_grouped(spark, odd, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_no_pair_between_groups_is_left_out(spark):
+    rng = random.Random(6)
+    bands = {(rng.randrange(60), rng.randrange(8)) for _ in range(160)}
+    root = {n: n % 7 for n in range(7, 40)}  # 40 and above are in no group
+    compared = {(a, b) for a in range(60) for b in range(a + 1, 60) if rng.random() < 0.2}
+    expected = {(a, b, root.get(a, a), root.get(b, b)) for a, k in bands for b, m in bands
+                if k == m and a < b and root.get(a, a) != root.get(b, b) and (a, b) not in compared}
+    found = near_duplicates.pairs_across_groups(
+        spark.createDataFrame(list(bands), "doc_id long, band long"),
+        spark.createDataFrame(list(root.items()), "node long, root long"),
+        spark.createDataFrame(list(compared), "a long, b long")).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_components(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 400)] + [(7, 7), (500, 400)]
     roots = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
