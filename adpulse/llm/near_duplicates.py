@@ -133,12 +133,34 @@ def pairs_with_centres(shared: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
 
 
-def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """All pairs (a, b, root_a, root_b) of `shared` that have a band in common but
+def _list_regions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in columns:
+        rows = []
+        for texts in slices(column):
+            regions, owners = _regions(texts)
+            order = np.argsort(owners, kind="stable")
+            rows += np.split(regions[order].view(np.int64), np.searchsorted(owners[order], np.arange(1, len(texts))))
+        yield pa.array(rows, pa.list_(pa.int64()))
+
+
+def shareable_runs(texts: DataFrame) -> DataFrame:
+    """(doc_id, size, common): the size of each document's bag of runs, and how
+    much of it occurs in any other document of `texts` (doc_id, text)."""
+    runs = texts.select("doc_id", F.explode(F.arrow_udf(_list_regions, "array<long>")("text")).alias("run"))
+    own = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+           .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+    return (runs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("size")).join(own, "doc_id", "left")
+            .select("doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")))
+
+
+def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFrame, texts: DataFrame,
+                        similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b, root_a, root_b) of `shared` that have a band in common, but
     neither a group in `groups` (node, root) nor a row in `compared` (a, b).
 
-    A pair inside a group could link nothing new. Each band's largest group isn't
-    paired with itself, so a band costs its size times the documents outside that group.
+    A pair inside a group could link nothing new. Pairs that can't be `similarity`
+    alike are left out too: two texts share at most what each has in common with
+    any other, so an altered copy with many runs of its own needs no comparison.
     """
     rows = (shared.select("doc_id", "band").join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
@@ -146,11 +168,16 @@ def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFram
     largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
                .filter("groups > 1").select("band", F.col("most.root").alias("largest")))
     rows = rows.join(largest, "band").checkpoint()
-    outside = rows.filter("root != largest").select("band", F.col("doc_id").alias("x"), F.col("root").alias("root_x"))
-    turned = F.col("x") > F.col("doc_id")
+    runs = shareable_runs(texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    rows = rows.join(runs.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "doc_id").checkpoint()
+    outside = rows.filter("root != largest").select(
+        "band", *(F.col(name).alias(f"{name}_x") for name in ("doc_id", "root", "size", "common")))
+    turned = F.col("doc_id_x") > F.col("doc_id")
+    most = F.least("common", "common_x")
+    alike = most >= similarity * (F.col("size") + F.col("size_x") - most) - 1e-6
     return (outside.join(rows, "band")
-            .filter((F.col("root_x") != F.col("root")) & ((F.col("root") == F.col("largest")) | ~turned))
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"),
+            .filter((F.col("root_x") != F.col("root")) & ((F.col("root") == F.col("largest")) | ~turned) & alike)
+            .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b"),
                     F.when(turned, F.col("root")).otherwise(F.col("root_x")).alias("root_a"),
                     F.when(turned, F.col("root_x")).otherwise(F.col("root")).alias("root_b"))
             .distinct().join(compared, ["a", "b"], "left_anti"))
@@ -182,7 +209,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     first_pairs = pairs_with_centres(shared).checkpoint()
     groups = connected_components(similar(first_pairs).select("a", "b").unionByName(copies))
-    joined = connected_components(similar(pairs_across_groups(shared, groups, first_pairs))
+    joined = connected_components(similar(pairs_across_groups(shared, groups, first_pairs, texts, similarity))
                                   .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     return (sketches.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("root", "doc_id").alias("group"))

@@ -250,18 +250,27 @@ def test_near_duplicates_are_grouped(spark, odd, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
-def test_no_pair_between_groups_is_left_out(spark):
+def test_no_similar_pair_between_groups_is_left_out(spark):
     rng = random.Random(6)
     bands = {(rng.randrange(60), rng.randrange(8)) for _ in range(160)}
     root = {n: n % 7 for n in range(7, 40)}  # 40 and above are in no group
     compared = {(a, b) for a in range(60) for b in range(a + 1, 60) if rng.random() < 0.2}
-    expected = {(a, b, root.get(a, a), root.get(b, b)) for a, k in bands for b, m in bands
-                if k == m and a < b and root.get(a, a) != root.get(b, b) and (a, b) not in compared}
+    texts = {}
+    for n in range(60):
+        words = sentence(n % 2, 80).split()
+        for _ in range(n % 6):
+            words[rng.randrange(80)] = "changed%d" % rng.randrange(30)
+        texts[n] = " ".join(words[:80 - n % 5])
+    bags = {n: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for n, t in texts.items()}
+    across = {(a, b, root.get(a, a), root.get(b, b)) for a, k in bands for b, m in bands
+              if k == m and a < b and root.get(a, a) != root.get(b, b) and (a, b) not in compared}
+    similar = {p for p in across if len(bags[p[0]] & bags[p[1]]) >= 0.8 * len(bags[p[0]] | bags[p[1]])}
     found = near_duplicates.pairs_across_groups(
         spark.createDataFrame(list(bands), "doc_id long, band long"),
         spark.createDataFrame(list(root.items()), "node long, root long"),
-        spark.createDataFrame(list(compared), "a long, b long")).collect()
-    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+        spark.createDataFrame(list(compared), "a long, b long"),
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(found) == len(set(found)) and similar and similar <= {tuple(r) for r in found} < across
 
 
 def test_components(spark):
