@@ -189,18 +189,28 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     named by its smallest doc_id.
 
     A text without words is alike to none. Rows with one doc_id are one document.
+    Of rows without a doc_id, each different text is a document; it links others
+    like any other, and its class_id is null only if no document of the class has
+    a doc_id.
     """
     work_dir(docs.sparkSession)  # sketches and links are kept in the shared folder
-    sketches = (docs.select("doc_id", F.arrow_udf(_sketch, "content array<long>, bands array<long>")("text").alias("s"))
-                .select("doc_id", "s.content", "s.bands").checkpoint())
+    # Texts are compared under a key of their own, as a doc_id can be null.
+    key = F.xxhash64("text").alias("key")
+    sketches = (docs.select("doc_id", key, F.arrow_udf(_sketch, "content array<long>, bands array<long>")("text").alias("s"))
+                .select("doc_id", "key", "s.content", "s.bands").checkpoint())
     worded = sketches.filter(F.col("content").isNotNull())
-    # Equal bags of runs need no comparison: one document stands for them all.
-    firsts = worded.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    copies = worded.join(firsts.select("content", F.col("first.doc_id").alias("first")), "content").select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    bands = firsts.select("first.doc_id", F.explode("first.bands").alias("band"))
+    # Equal bags of runs need no comparison: one text stands for them all.
+    firsts = worded.groupBy("content").agg(F.min(F.struct("key", "bands")).alias("first"))
+    copies = worded.select("key", "content").distinct().join(
+        firsts.select("content", F.col("first.key").alias("b")), "content").select(F.col("key").alias("a"), "b")
+    has_words = F.when(F.col("content").isNotNull(), F.col("key"))
+    documents = (sketches.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("key")).alias("own"))
+                 .agg(F.min(has_words).alias("key"), F.max(has_words).alias("last")).checkpoint())
+    several = documents.filter("key != last").select("doc_id", F.col("key").alias("b"))
+    same_id = worded.select("doc_id", F.col("key").alias("a")).join(several, "doc_id").select("a", "b")
+    bands = firsts.select(F.col("first.key").alias("doc_id"), F.explode("first.bands").alias("band"))
     shared = bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band").checkpoint()
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"])
 
     def similar(pairs: DataFrame) -> DataFrame:
         return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -208,13 +218,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 .filter(F.arrow_udf(_similarity, "double")("text_a", "text_b") >= similarity))
 
     first_pairs = pairs_with_centres(shared).checkpoint()
-    groups = connected_components(similar(first_pairs).select("a", "b").unionByName(copies))
+    groups = connected_components(similar(first_pairs).select("a", "b").unionByName(copies).unionByName(same_id))
     joined = connected_components(similar(pairs_across_groups(shared, groups, first_pairs, texts, similarity))
                                   .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-    return (sketches.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("root", "doc_id").alias("group"))
-            .join(joined, F.col("group") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("root", "group").alias("class_id")))
+    members = (documents.join(groups, F.col("key") == F.col("node"), "left")
+               .select("doc_id", F.coalesce("root", "key").alias("group"))
+               .join(joined, F.col("group") == F.col("node"), "left")
+               .select("doc_id", F.coalesce("root", "group").alias("group")).checkpoint())
+    names = members.groupBy("group").agg(F.min("doc_id").alias("class_id"))
+    return members.join(names, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -250,6 +250,16 @@ def test_near_duplicates_are_grouped(spark, odd, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_rows_without_id_link_near_duplicates(spark):
+    words = sentence(1, 150).split()
+    near = " ".join([*words[:149], "changed"])
+    rows = [(None, " ".join(words)), (3, " ".join(words)), (4, " ".join(words)), (5, near), (None, near), (6, sentence(2, 90)),
+            (None, sentence(3, 90)), (None, None), (7, sentence(4, 90)), (7, sentence(5, 90)), (8, sentence(5, 90))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(None, 3), (3, 3), (4, 3), (5, 3), (None, 3), (6, 6), (None, None), (None, None), (7, 7), (8, 7)])
+
+
 def test_no_similar_pair_between_groups_is_left_out(spark):
     rng = random.Random(6)
     bands = {(rng.randrange(60), rng.randrange(8)) for _ in range(160)}
