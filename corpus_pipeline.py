@@ -38,9 +38,12 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each class of near duplicates."""
-    kept = near_duplicate_classes(docs.select("doc_id", "text")).filter(F.col("doc_id") == F.col("class_id"))
-    return docs.select(COLUMNS).join(kept.select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each class of near duplicates: the first by id, or one
+    without an id if the class has no other. Of equal rows one stays."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*COLUMNS).alias("hash"))
+    docs = docs.select(*COLUMNS, row.alias("_row"))
+    kept = near_duplicate_classes(docs.select(F.col("_row").alias("doc_id"), "text")).filter(F.col("doc_id") == F.col("class_id"))
+    return docs.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -289,6 +289,15 @@ def test_components(spark):
     assert roots == {n: 0 for n in range(1, 41)} | {n: 100 for n in range(101, 400)} | {500: 400}
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    import corpus_pipeline
+    a, b, c, d = (sentence(n, 60) for n in range(4))
+    rows = [(None, a), (None, a), (1, b), (1, b), (None, b), (2, b), (3, c), (3, d)]
+    docs = spark.createDataFrame([(n, t, "en", None, 9) for n, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (1, b), (3, c), (3, d)])
+
+
 def test_pipeline_keeps_its_promises(spark, odd_root):
     import corpus_pipeline
     mixed = corpus_pipeline.run(spark, odd_root)
