@@ -50,14 +50,21 @@ def chunk_parts(docs: DataFrame) -> DataFrame:
     return lines.select(*_ROW, "pos", "words", F.array(up_to, onward).alias("parts"))
 
 
+def _after_source(doc_id: str, text_hash: str) -> Column:
+    """Whether a document comes after that of `source`: by id, then those without an id by text."""
+    no_id = F.col(doc_id).isNull()
+    return (F.when(F.col("source.no_id"), no_id & (F.col(text_hash) > F.col("source._text")))
+            .otherwise(no_id | (F.col(doc_id) > F.col("source.doc_id"))))
+
+
 def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines (doc_id, _text, pos) in runs of at least `min_words` words that, by
-    hash, a document with a smaller id has too; `source` is the line there."""
+    hash, an earlier document has too; `source` is the line there."""
     parts = chunk_parts(docs).checkpoint().withColumn("part", F.explode("parts")).drop("parts")
-    place = F.struct("doc_id", "_text", "pos")
-    known = (parts.groupBy("part").agg(F.min(place).alias("source"), F.max("doc_id").alias("last"))
-             .filter(F.col("source.doc_id") < F.col("last")).drop("last"))
-    found = (parts.join(known, "part").filter(F.col("doc_id") > F.col("source.doc_id"))
+    document = [F.col("doc_id").isNull().alias("no_id"), *map(F.col, _ROW)]
+    known = (parts.groupBy("part").agg(F.min(F.struct(*document, "pos")).alias("source"), F.max(F.struct(*document)).alias("last"))
+             .filter(_after_source("last.doc_id", "last._text")).drop("last"))
+    found = (parts.join(known, "part").filter(_after_source("doc_id", "_text"))
              .groupBy(*_ROW, "pos").agg(F.first("words").alias("words"), F.min("source").alias("source")))
     return _long_runs(found, _ROW, min_words)
 
@@ -98,7 +105,8 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     `n_removed`, replacing columns of these names.
 
     Null texts stay null. Rows with one doc_id count as one document and don't
-    rob each other. A text of which nothing is left becomes empty.
+    rob each other. Rows without a doc_id come after all others, each different
+    text as a document of its own. A text of which nothing is left becomes empty.
     """
     work_dir(docs.sparkSession)  # the shared lines are kept in the shared folder
     docs = docs.drop("n_lines", "n_removed", "_row")

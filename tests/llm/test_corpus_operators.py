@@ -178,6 +178,17 @@ def test_shared_passages_stay_once(spark, odd, empty):
     assert line_dedup.remove_shared_passages(empty).count() == 0
 
 
+def test_rows_without_id_keep_no_passage_from_others(spark):
+    passage = "\n\n".join(sentence(80 + n, 20) for n in range(4))
+    rows = [(None, passage), (1, "first\n" + passage), (2, passage + "\nlast"), (None, "none\n" + passage), (None, ""), (None, None)]
+    found = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(
+        [(None, ""), (1, rows[1][1]), (2, "last"), (None, "none"), (None, ""), (None, None)])
+    alone = [(None, passage), (None, "none\n" + passage)]
+    found = line_dedup.remove_shared_passages(spark.createDataFrame(alone, "doc_id long, text string")).collect()
+    assert sorted(r.n_removed for r in found) == [0, 7]
+
+
 def test_main_text_of_pages():
     # Made-up pages, one of them with unclosed elements and reader comments.
     story = "<h1>Title &amp; more</h1><p>" + sentence(1, 40) + "<br>next</p><p>Short.</p>"
