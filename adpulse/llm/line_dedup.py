@@ -1,12 +1,11 @@
 """Removal of passages that many documents share.
 
-A text's lines are cut into chunks. A rolling hash over the hashes of two
-neighbouring lines chooses where a chunk ends, so text before a passage doesn't
-shift the cuts inside it; long lines stand alone. A passage rarely begins or
-ends at a cut, so each line is looked up twice: by the part of its chunk up to
-it, and by the part from it on. Parts that other documents have too are compared
-byte by byte, and runs of such lines are removed where they are long enough,
-except in the document with the smallest id.
+Lines are looked up by hash: a long line by itself, a short one once with the
+line before it and once with the line after it. So every line of a passage is
+found, whatever surrounds the passage, while a short line that merely recurs is
+not. Lines that other documents have too are compared byte by byte, and runs of
+such lines are removed where they are long enough, except in the document with
+the smallest id.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from adpulse.sources.tables import table_path
 
 MIN_WORDS = 50  # in a run of shared lines that is removed
 LONG_LINE = 16  # words
-MEAN_CHUNK = 2  # lines
 _ROW = ["doc_id", "_text"]
 
 
@@ -27,27 +25,20 @@ def _words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
-def chunk_parts(docs: DataFrame) -> DataFrame:
-    """Each line (doc_id, _text, pos, words) with `parts`: hashes of its chunk up
-    to the line and from the line on."""
+def line_parts(docs: DataFrame) -> DataFrame:
+    """Each line (doc_id, _text, pos, words) with `parts`, the hashes by which it
+    is looked up. Blank lines stand alone, as long ones do, so they part no passage."""
     lines = (docs.filter(F.col("text").isNotNull())
              .select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .select(*_ROW, "pos", F.xxhash64("line").alias("hash"), _words(F.col("line")).alias("words"))
              .repartition(*_ROW).dropDuplicates([*_ROW, "pos"]))
     text = Window.partitionBy(*_ROW).orderBy("pos")
-    long = F.col("words") >= LONG_LINE
-    rolling = F.xxhash64("hash", F.lag("hash").over(text))
-    ends = long | F.coalesce(F.lead(long).over(text), F.lit(True)) | (F.pmod(rolling, F.lit(MEAN_CHUNK)) == 0)
-    lines = lines.withColumn("ends", ends).withColumn(
-        "chunk", F.coalesce(F.count_if("ends").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    whole = Window.partitionBy(*_ROW, "chunk")
-    so_far = whole.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = (lines.withColumn("from_start", F.xxhash64("hash", F.col("pos") - F.min("pos").over(whole)))
-             .withColumn("from_end", F.xxhash64("hash", F.max("pos").over(whole) - F.col("pos"), F.lit("end"))))
-    up_to = F.bit_xor("from_start").over(so_far)
-    # All of the chunk without what comes before the line.
-    onward = F.bit_xor("from_end").over(whole).bitwiseXOR(F.bit_xor("from_end").over(so_far)).bitwiseXOR(F.col("from_end"))
-    return lines.select(*_ROW, "pos", "words", F.array(up_to, onward).alias("parts"))
+    lines = lines.withColumn("before", F.lag("hash").over(text)).withColumn("after", F.lead("hash").over(text))
+    with_before = F.when(F.col("before").isNotNull(), F.xxhash64("before", "hash", F.lit("second")))
+    with_after = F.when(F.col("after").isNotNull(), F.xxhash64("hash", "after", F.lit("first")))
+    alone = (F.col("words") >= LONG_LINE) | (F.col("words") == 0)
+    parts = F.when(alone, F.array("hash")).otherwise(F.array_compact(F.array(with_before, with_after)))
+    return lines.select(*_ROW, "pos", "words", parts.alias("parts"))
 
 
 def _after_source(doc_id: str, text_hash: str) -> Column:
@@ -60,7 +51,7 @@ def _after_source(doc_id: str, text_hash: str) -> Column:
 def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines (doc_id, _text, pos) in runs of at least `min_words` words that, by
     hash, an earlier document has too; `source` is the line there."""
-    parts = chunk_parts(docs).checkpoint().withColumn("part", F.explode("parts")).drop("parts")
+    parts = line_parts(docs).checkpoint().withColumn("part", F.explode("parts")).drop("parts")
     document = [F.col("doc_id").isNull().alias("no_id"), *map(F.col, _ROW)]
     known = (parts.groupBy("part").agg(F.min(F.struct(*document, "pos")).alias("source"), F.max(F.struct(*document)).alias("last"))
              .filter(_after_source("last.doc_id", "last._text")).drop("last"))

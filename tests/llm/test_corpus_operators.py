@@ -189,6 +189,18 @@ def test_rows_without_id_keep_no_passage_from_others(spark):
     assert sorted(r.n_removed for r in found) == [0, 7]
 
 
+def test_passages_of_few_short_lines_are_found(spark):
+    rows, expected = [], {}
+    for n in range(60):
+        passage = [sentence(5000 + 10 * n + k, 13) for k in range(4)]
+        for copy in range(2):
+            own = [sentence(9000 + 20 * n + 10 * copy + k, 7) for k in range(6)]
+            rows.append((2 * n + copy, "\n".join(own[:3] + passage + own[3:])))
+            expected[2 * n + copy] = "\n".join(own) if copy else rows[-1][1]
+    found = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 def test_main_text_of_pages():
     # Made-up pages, one of them with unclosed elements and reader comments.
     story = "<h1>Title &amp; more</h1><p>" + sentence(1, 40) + "<br>next</p><p>Short.</p>"
