@@ -212,6 +212,17 @@ def test_main_text_of_pages():
     assert [html_text.main_text(h) for h in (None, "", "<p>", "<script>x</script>", "plain")] == ["", "", "", "", "plain"]
 
 
+def test_parts_of_an_article_stay_whatever_their_name():
+    # Made-up page with names as themes and heading ids give them.
+    parts = [sentence(n, 60) for n in range(4)]
+    links = "<div class='related share'>" + "".join(f"<ul><li><a href=/{n}><b>More</b></a></li></ul>" for n in range(9)) + "</div>"
+    html = (f"<body><div class=header>Site</div><article><header class=entry-header><h1>Title</h1><p>By me</p></header><p>{parts[0]}</p>"
+            f"<section id=related-work><h2 id=search>Related work</h2><p>{parts[1]}</p></section><section id=discussion><p>{parts[2]}</p>"
+            f"<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds. {parts[3]}</p></section>{links}</article></body>")
+    assert html_text.main_text(html).split("\n\n") == [
+        "Title", "By me", parts[0], "Related work", parts[1], parts[2], f"So x=2 holds. {parts[3]}"]
+
+
 def test_languages_are_told_apart(spark, odd, empty):
     letters = {"aa": "abcde", "bb": "vwxyz", "cc": "mnoab"}
     rows = []
