@@ -172,9 +172,11 @@ def main_text(html: str | None) -> str:
     for path, length in ((p, n) for p, n, good in zip(paths, lengths, content, strict=True) if good):
         for number in path:
             held[number] = held.get(number, 0) + int(length)
-    least = CONTENT_SHARE * lengths[content].sum()
-    regions = {number for number, length in held.items() if length >= least} - parser.headings - parser.doubtful
-    region = max(regions & parser.articles or regions, default=None)
+    total = lengths[content].sum()
+    articles = {number for number in parser.articles if held.get(number, 0) >= CONTENT_SHARE * total}
+    # Without an article, only what holds all content is sure to hold its beginning and end.
+    around = {number for number, length in held.items() if length == total} - parser.headings - parser.doubtful
+    region = max(articles or around, default=None)
     wanted = parser.headings | {region}
     return "\n\n".join(t for t, path in zip(texts, paths, strict=True) if region is None or wanted & set(path))
 

@@ -223,6 +223,15 @@ def test_parts_of_an_article_stay_whatever_their_name():
         "Title", "By me", parts[0], "Related work", parts[1], parts[2], f"So x=2 holds. {parts[3]}"]
 
 
+def test_text_around_the_longest_part_stays():
+    # Made-up pages without an article element.
+    long = "".join(f"<p>{sentence(n, 80)}</p>" for n in range(8))
+    whole = ["Intro " + sentence(20, 20), *(sentence(n, 80) for n in range(8)), "End " + sentence(21, 20)]
+    for inner in ("div", "section"):
+        html = f"<body><nav>Home</nav><div><p>{whole[0]}</p><{inner}>{long}</{inner}><p>{whole[-1]}</p></div></body>"
+        assert html_text.main_text(html).split("\n\n") == whole
+
+
 def test_languages_are_told_apart(spark, odd, empty):
     letters = {"aa": "abcde", "bb": "vwxyz", "cc": "mnoab"}
     rows = []
