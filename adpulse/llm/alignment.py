@@ -19,7 +19,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ from adpulse.sources.tables import table_path
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 FREQUENT_PAIRS = 1 << 18  # looked up without a join: 4 MB
 _PART_BYTES = 1024  # of a text, merged as a part of its own
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _LONG_TEXT = 100_000  # characters; the faster library can't read very long runs of white space
 _B_BITS = 32
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -63,15 +64,21 @@ class _ByteLevel:
     """A byte-level BPE. Control strings in texts are ordinary text."""
 
     def __init__(self, content: str):
-        self.exact = Tokenizer.from_str(content)
-        self.exact.encode_special_tokens = True
+        self.content = content
         letters = _byte_letters()
-        special = {token.content for token in self.exact.get_added_tokens_decoder().values()}
-        vocabulary = {word: number for word, number in json.loads(content)["model"]["vocab"].items() if word not in special}
+        parsed = json.loads(content)
+        special = {token["content"] for token in parsed["added_tokens"]}
+        vocabulary = {word: number for word, number in parsed["model"]["vocab"].items() if word not in special}
         ranks = {bytes(letters[c] for c in word): number for word, number in vocabulary.items()}
         self.fast = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.entries = {number: word for word, number in ranks.items()}
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.content)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.exact.encode(f" {t}", add_special_tokens=False).ids if len(t) > _LONG_TEXT
                 else self.fast.encode_ordinary(f" {t}") for t in texts]
@@ -104,7 +111,7 @@ class _Reader:
 
     def read(self, texts: list[str]) -> Tokens:
         found = self.tokenizer.encode(texts)
-        ids = np.fromiter((i for one in found for i in one), np.int64, sum(map(len, found)))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found)))
         return Tokens(ids, np.cumsum(self.lengths[ids]), np.cumsum([0, *map(len, found)]))
 
     def spell(self, tokens: Tokens) -> np.ndarray:
