@@ -411,6 +411,14 @@ def enqueue_dates(queue: DataFrame, dates: DataFrame) -> DataFrame:
     return queue.select("date").unionByName(dates.select("date")).distinct()
 
 
+def cost_of(rollup: DataFrame, accepted: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Rolled-up rows of accepted files with their ad group, if it is known."""
+    return rollup.join(accepted, "file_id", "left_semi").join(
+        resolved, ["account_id", "campaign_name", "adgroup_name"], "left").select(
+        "file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name", "adgroup_id",
+        "cost", "clicks", "impressions", "qs")
+
+
 def latest_per_key(cost_rows: DataFrame) -> DataFrame:
     """Per (account, date, campaign, ad group), the row of the highest file_id."""
     keys = ["account_id", "date", "campaign_name", "adgroup_name"]
@@ -419,13 +427,6 @@ def latest_per_key(cost_rows: DataFrame) -> DataFrame:
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def upsert_summary(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Per-account daily summary where a newer upload replaces older rows
-    with the same key (measures replace, never add)."""
-    keys = ["account_id", "date", "campaign_name", "adgroup_name"]
-    return latest_per_key(stored.unionByName(new_rows.select(*stored.columns)))
-
-
 def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFrame,
                headers: dict[str, dict[str, str]] | None = None) -> dict[str, DataFrame]:
     """The whole import of text reports as named DataFrames sharing one plan."""
@@ -454,10 +455,7 @@ def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame,
     headers_found = header_rows.select("file_id")
     manifest = import_manifest(uploads, headers_found, missing, dated, formats, list(headers))
     accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
-    cost = rollup.join(accepted, "file_id", "left_semi").join(
-        resolved, ["account_id", "campaign_name", "adgroup_name"], "left").select(
-        "file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name", "adgroup_id",
-        "cost", "clicks", "impressions", "qs")
+    cost = cost_of(rollup, accepted, resolved)
     unmapped = unmapped_adgroups(rollup, resolved)
     return {
         "uploads": uploads, "cells": cells, "data": data, "normalized": normalized,

@@ -6,19 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from adpulse.operators import spend as ops
 from adpulse.session import job_folder, work_dir
 from adpulse.sources import report_csv
+from adpulse.sources.partitions import PartitionedTable, distinct_values
 from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
 
 QUEUE_SCHEMA = StructType([StructField("date", LongType(), False)])
 ROLLUP_COLUMNS = ["file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name",
                   "cost", "clicks", "impressions", "qs"]
-SUMMARY_COLUMNS = ["account_id", "date", "campaign_name", "adgroup_name", "file_id", "cost", "clicks",
-                   "impressions", "qs"]
+COST_SCHEMA = StructType.fromDDL("file_id long, account_id long, date date, date_epoch long, campaign_name string, adgroup_name string, "
+                                 "adgroup_id long, cost decimal(18,4), clicks long, impressions long, qs double")
+SUMMARY_SCHEMA = StructType.fromDDL("account_id long, date date, campaign_name string, adgroup_name string, file_id long, "
+                                    "cost decimal(18,4), clicks long, impressions long, qs double")
 
 
 def _import(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -118,28 +121,43 @@ def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", "account_id", "text").join(rejected, "file_id")
 
 
-def store_import(store: TableStore, lines: DataFrame, r: dict[str, DataFrame]) -> None:
-    """Write one import: per-upload cost rows (partitioned by date), the
-    per-account summary upserted, dates added to the allocation queue,
-    quarantined lines of rejected files, then the manifest last.
-
-    The manifest (one row per file) is cached before the writes because the
-    cost rows depend on it; later outputs read the cost rows back from the
-    written version instead of recomputing them.
-    """
-    from pyspark import StorageLevel
-    manifest = r["manifest"].persist(StorageLevel.MEMORY_AND_DISK)
-    version = store.write("cost_rows", r["cost"], partition_by=["date"])
-    cost = store.spark.read.parquet(store.path("cost_rows", version))
-    stored = store.read("cost_summary")
-    new_rows = cost.select(*SUMMARY_COLUMNS)
-    store.write("cost_summary", ops.latest_per_key(new_rows) if stored is None else ops.upsert_summary(
-        stored.select(*SUMMARY_COLUMNS), new_rows))
+def stored_cost_rows(store: TableStore) -> PartitionedTable:
+    """Cost rows of every accepted upload, by date."""
+    return PartitionedTable(store.spark, f"{store.base}/cost_rows_by_date", COST_SCHEMA, "date")
+
+
+def _summary_table(store: TableStore) -> PartitionedTable:
+    return PartitionedTable(store.spark, f"{store.base}/cost_summary_by_date", SUMMARY_SCHEMA, "date")
+
+
+def stored_summary(store: TableStore) -> DataFrame:
+    """The per-account daily summary."""
+    return _summary_table(store).read()
+
+
+def merge_cost_rows(store: TableStore, cost: DataFrame, files: DataFrame) -> None:
+    """Store the cost rows of `files` (file_id) in place of what the same files
+    brought before, and bring the daily summary up to date. Only dates that these
+    files have or had are read and written; doing it twice changes nothing."""
+    table = stored_cost_rows(store)
+    cost = cost.checkpoint()
+    earlier = table.read().join(files.select("file_id"), "file_id", "left_semi")
+    dates = distinct_values(cost.select("date").unionByName(earlier.select("date")), "date")
+    others = table.read(dates).join(files.select("file_id"), "file_id", "left_anti")
+    table.replace(cost.select(*COST_SCHEMA.names).unionByName(others), dates)
+    _summary_table(store).replace(ops.latest_per_key(table.read(dates)), dates)
     queue = store.read_or_empty("allocation_queue", QUEUE_SCHEMA)
     store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
+
+
+def store_import(store: TableStore, lines: DataFrame, r: dict[str, DataFrame]) -> None:
+    """Write one import: cost rows and summary merged by date, dates added to the
+    allocation queue, quarantined lines of rejected files, then the manifest last."""
+    manifest = r["manifest"].checkpoint()  # one row per file; all other outputs depend on it
+    accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
+    merge_cost_rows(store, ops.cost_of(r["rollup"], accepted, r["resolved"]), manifest)
     store.write("quarantine", quarantined_lines(lines, manifest))
     store.write("manifest", manifest)
-    manifest.unpersist()
 
 
 def run_import(spark: SparkSession, root: str) -> TableStore:
@@ -154,10 +172,7 @@ def run_import(spark: SparkSession, root: str) -> TableStore:
 
 def import_cost_reports(spark: SparkSession, root: str) -> DataFrame:
     """Runs the import and returns the stored cost rows of accepted files."""
-    store = run_import(spark, root)
-    return store.read("cost_rows").select(
-        "file_id", "account_id", F.col("date").cast(DateType()).alias("date"), "date_epoch",
-        "campaign_name", "adgroup_name", "adgroup_id", "cost", "clicks", "impressions", "qs")
+    return stored_cost_rows(run_import(spark, root)).read()
 
 
 def enqueue_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +182,7 @@ def enqueue_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def write_cost_tables(spark: SparkSession, root: str) -> DataFrame:
     """Runs the import and returns the per-account daily summary."""
-    return run_import(spark, root).read("cost_summary").select(*SUMMARY_COLUMNS)
+    return stored_summary(run_import(spark, root))
 
 
 ADGROUP_NAMES_SQL = """

@@ -2,10 +2,10 @@
 
 cost_report_line is read as a stream; a file's lines arrive together, so
 every file in a micro-batch is complete. Per batch, files not judged by an
-earlier batch are imported exactly as the batch import does; cost rows,
-manifest and quarantine are written under a folder for the batch id (a
-replayed batch overwrites its own output), and the allocation queue and the
-per-account summary get new versions.
+earlier batch are imported exactly as the batch import does. Cost rows and the
+daily summary are merged by date, which a replayed batch repeats without effect;
+manifest and quarantine are written under a folder for the batch id, which it
+overwrites.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import spend as ops
-from adpulse.plans.spend import QUEUE_SCHEMA, SUMMARY_COLUMNS, quarantined_lines
+from adpulse.plans.spend import merge_cost_rows, quarantined_lines, stored_cost_rows
+from adpulse.sources.partitions import path_exists
 from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables, read_stream
 
-OUTPUTS = ["cost_rows", "manifest", "quarantine"]
-
 
 class BatchImporter:
     def __init__(self, spark: SparkSession, folder: str, adgroup: DataFrame, account: DataFrame):
@@ -29,14 +28,9 @@ class BatchImporter:
         self.account = account
         self.store = TableStore(spark, f"{folder}/tables")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def judged_before(self, batch_id: int) -> DataFrame | None:
         path = f"{self.folder}/manifest"
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).filter(F.col("batch") < batch_id).select("file_id")
 
@@ -45,20 +39,11 @@ class BatchImporter:
         earlier = self.judged_before(batch_id)
         lines = batch if earlier is None else batch.join(earlier, "file_id", "left_anti")
         r = ops.import_all(lines, self.adgroup, self.account)
-        outputs = {
-            "cost_rows": r["cost"],
-            "quarantine": quarantined_lines(lines, r["manifest"]),
-            "manifest": r["manifest"],
-        }
-        for name in ["cost_rows", "quarantine", "manifest"]:
-            outputs[name].write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
-        cost = self.spark.read.parquet(f"{self.folder}/cost_rows/batch={batch_id}")
-        queue = self.store.read_or_empty("allocation_queue", QUEUE_SCHEMA)
-        self.store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
-        summary = self.store.read("cost_summary")
-        new_rows = cost.select(*SUMMARY_COLUMNS)
-        self.store.write("cost_summary", ops.latest_per_key(new_rows) if summary is None else ops.upsert_summary(
-            summary.select(*SUMMARY_COLUMNS), new_rows))
+        manifest = r["manifest"].checkpoint()
+        accepted = manifest.filter(F.col("status") == "accepted").select("file_id")
+        merge_cost_rows(self.store, ops.cost_of(r["rollup"], accepted, r["resolved"]), manifest)
+        for name, rows in {"quarantine": quarantined_lines(lines, manifest), "manifest": manifest}.items():
+            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
         ops.release(r)
         batch.unpersist()
 
@@ -78,7 +63,4 @@ def stream_import_cost_reports(spark: SparkSession, root: str) -> DataFrame:
     cost rows written so far (as the batch import returns them)."""
     from adpulse.session import job_folder
     folder = job_folder(spark, "cost_import_stream", root)
-    run_cost_import_stream(spark, root, folder)
-    return spark.read.parquet(f"{folder}/cost_rows").select(
-        "file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name", "adgroup_id",
-        "cost", "clicks", "impressions", "qs")
+    return stored_cost_rows(run_cost_import_stream(spark, root, folder).store).read()
