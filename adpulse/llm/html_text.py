@@ -79,6 +79,8 @@ class _Lines(HTMLParser):
         inside = {name for name, _, _ in self.open} & {"article", "main"}
         if tag == "header" and not inside:
             return True
+        if tag == "article" and inside:  # reader comments are often articles inside the article
+            return any(name in ("class", "id") and value and UNWANTED_NAMES.search(AMBIGUOUS_NAMES.sub("", value)) for name, value in attributes)
         if tag in ("article", "main", "body", "html"):
             return False
         if tag in UNWANTED or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes):
@@ -112,6 +114,8 @@ class _Lines(HTMLParser):
             elif tag == "h1":
                 self.headings.add(self.elements)
             above = bool(self.open) and self.open[-1][2]
+            if above and tag in ("article", "main"):  # some sites put the whole page into one form
+                above = any(name != "form" and name in UNWANTED for name, _, _ in self.open)
             self.open.append((tag, self.elements, above or self.unwanted(tag, attributes)))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:

@@ -1,11 +1,11 @@
-"""Bounded samples of labelled texts, for fitting small models."""
+"""Bounded selections of labelled texts, for fitting small models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARTS = 1_000_000
+_PARTS = 1 << 40
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -94,7 +94,8 @@ def learn_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Langu
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000) * max_rows / F.col("n")
-    chosen = known.join(sizes, "lang").filter(share).select("lang", "text")
+    chosen = known.join(F.broadcast(sizes), "lang").filter(share)  # sizes has one row per language
+    chosen = chosen.select("lang", "text")
     found = chosen.repartition("lang").mapInArrow(_profile, "lang string, grams binary").collect()
     profiles = {r.lang: np.frombuffer(r.grams, np.uint64) for r in sorted(found)}
     grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *profiles.values()]))

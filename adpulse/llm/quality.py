@@ -56,12 +56,11 @@ def _features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
         grams = np.full(n, size, np.uint64)
         for k in range(size):
             grams = (grams << np.uint64(8)) | data[k:n + k]
-        # A gram belongs to the text in which it begins; the few that run on
-        # into the next text are moved to the empty gram.
+        whole = np.ones(n, bool)  # not those that run on into the next text
         for k in range(1, size):
             at = texts.offsets[1:-1] - k
-            grams[at[(at >= 0) & (at < n)]] = 0
-        found.append((grams, np.minimum(texts.offsets, n)))
+            whole[at[(at >= 0) & (at < n)]] = False
+        found.append((grams[whole], np.searchsorted(np.flatnonzero(whole), texts.offsets)))
     return [(mix(h) >> np.uint64(64 - 18), bounds) for h, bounds in found]
 
 
@@ -69,8 +68,9 @@ def _margins(texts: Texts, weights: np.ndarray) -> np.ndarray:
     """Sum over the kinds of features of the mean weight of a text's occurrences."""
     margin = np.zeros(len(texts))
     for slots, bounds in _features(texts):
-        total = np.concatenate(([0.0], np.cumsum(weights[slots])))
-        margin += (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
+        n = np.diff(bounds)
+        if len(slots):  # each text is summed by itself, so its neighbours don't matter
+            margin[n > 0] += np.add.reduceat(weights[slots], bounds[:-1][n > 0]) / n[n > 0]
     return margin
 
 

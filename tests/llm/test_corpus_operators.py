@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ def odd_rows():
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    return spark.createDataFrame(odd_rows(), SCHEMA).cache()
+    rows = spark.createDataFrame(odd_rows(), SCHEMA).cache()
+    yield rows
+    rows.unpersist(blocking=True)
 
 
 @pytest.fixture(scope="module")
@@ -350,3 +353,18 @@ def test_pipeline_keeps_its_promises(spark, odd_root):
     assert decontamination.find_matches(mixed, benchmark).filter("found.n_hit > 0").count() == 0
     ids = near_duplicates.near_duplicate_classes(mixed.filter("copy = 1"))
     assert ids.filter("doc_id != class_id").count() == 0
+
+
+def test_quality_does_not_depend_on_neighbours():
+    texts = [sentence(n, n % 7 * 9) for n in range(60)] + ["", "ab", "é"]
+    weights = np.random.default_rng(1).normal(size=quality.SLOTS)
+    together = [m for part in text_arrays.slices(pa.array(texts)) for m in quality._margins(part, weights)]
+    alone = [quality._margins(next(text_arrays.slices(pa.array([t]))), weights)[0] for t in texts]
+    assert together == alone
+
+
+def test_comments_and_forms_around_articles():
+    comment = '<article class="comment"><p>I liked this very much indeed.</p></article>'
+    page = f"<body>{{}}<article><h1>Title</h1><p>{sentence(1, 60)}</p>{comment}</article>{{}}</body>"
+    want = f"Title\n\n{sentence(1, 60)}"
+    assert html_text.main_text(page.format("", "")) == html_text.main_text(page.format("<form>", "</form>")) == want
