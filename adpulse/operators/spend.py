@@ -6,7 +6,6 @@ file_id. Per-file facts (date format, verdict) are aggregates joined back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -433,8 +432,6 @@ def import_all(cost_report_line: DataFrame, adgroup: DataFrame, account: DataFra
     reports = ParsedReports(cost_report_line)
     uploads = reports.files.select("file_id", "account_id", "account_type", "account_timezone", "date_format")
     out = import_parsed(reports.cells, reports.headers, uploads, adgroup, account, headers)
-    out["reports"] = reports
-    out["cached"] += [reports.cells, reports.parsed]
     return out
 
 
@@ -443,12 +440,11 @@ def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame,
     """Checks, dates, rollup, names and verdicts over header-keyed cells."""
     headers = headers or VENDOR_HEADERS
     data = drop_non_data_rows(cells, header_rows)
-    normalized = normalize_vendor_columns(data, uploads, headers)
-    # Every output below reads the per-file formats and the dated rows, so
-    # both are computed once (dated rows spill to disk if needed).
-    formats = infer_date_format(normalized, uploads).persist(StorageLevel.MEMORY_AND_DISK)
-    dated = dated_rows(normalized, formats, uploads).persist(StorageLevel.MEMORY_AND_DISK)
-    rollup = daily_cost_rollup(dated)
+    normalized = normalize_vendor_columns(data, uploads, headers).checkpoint()
+    # Every output below reads these, so they are stored once.
+    formats = infer_date_format(normalized, uploads).checkpoint()
+    dated = dated_rows(normalized, formats, uploads).checkpoint()
+    rollup = daily_cost_rollup(dated).checkpoint()
     names = adgroup_names(adgroup, account)
     resolved = resolve_adgroups(rollup, names)
     missing = missing_required_columns(header_rows, uploads, headers)
@@ -462,11 +458,4 @@ def import_parsed(cells: DataFrame, header_rows: DataFrame, uploads: DataFrame,
         "formats": formats, "dated": dated, "rollup": rollup, "names": names,
         "resolved": resolved, "missing": missing, "manifest": manifest, "accepted": accepted,
         "cost": cost, "unmapped": unmapped, "headers": header_rows,
-        "cached": [formats, dated],
     }
-
-
-def release(imported: dict[str, DataFrame]) -> None:
-    """Drop the cached intermediate tables of an import."""
-    for df in imported["cached"]:
-        df.unpersist()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from adpulse.operators import click_costs as ops
 from adpulse.operators.spend import adgroup_names, resolve_adgroups
@@ -13,10 +12,7 @@ from adpulse.sources.partitions import PartitionedTable, distinct_values
 from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
 
-CLICK_COST_SCHEMA = StructType([
-    StructField("click_id", LongType()), StructField("account_id", LongType()), StructField("adgroup_id", LongType()),
-    StructField("date", DateType()), StructField("cost", DoubleType()), StructField("source", StringType()),
-])
+CLICK_COST_SCHEMA = "click_id long, account_id long, adgroup_id long, date date, cost double, source string"
 
 
 def _daily_spend(store: TableStore, t: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adpulse.operators import spend as ops
-from adpulse.session import job_folder, work_dir
+from adpulse.session import job_folder
 from adpulse.sources import report_csv
 from adpulse.sources.partitions import PartitionedTable, distinct_values
 from adpulse.sources.store import TableStore
@@ -18,10 +18,10 @@ from adpulse.sources.tables import Tables
 QUEUE_SCHEMA = StructType([StructField("date", LongType(), False)])
 ROLLUP_COLUMNS = ["file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name",
                   "cost", "clicks", "impressions", "qs"]
-COST_SCHEMA = StructType.fromDDL("file_id long, account_id long, date date, date_epoch long, campaign_name string, adgroup_name string, "
-                                 "adgroup_id long, cost decimal(18,4), clicks long, impressions long, qs double")
-SUMMARY_SCHEMA = StructType.fromDDL("account_id long, date date, campaign_name string, adgroup_name string, file_id long, "
-                                    "cost decimal(18,4), clicks long, impressions long, qs double")
+COST_SCHEMA = ("file_id long, account_id long, date date, date_epoch long, campaign_name string, adgroup_name string, "
+               "adgroup_id long, cost decimal(18,4), clicks long, impressions long, qs double")
+SUMMARY_SCHEMA = ("account_id long, date date, campaign_name string, adgroup_name string, file_id long, "
+                  "cost decimal(18,4), clicks long, impressions long, qs double")
 
 
 def _import(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -30,13 +30,8 @@ def _import(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _checked(spark: SparkSession, root: str, output: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
-    """One output of the import's checks, computed and kept in the shared folder,
-    so that the tables cached for it can be released at once."""
-    work_dir(spark)
-    r = _import(spark, root)
-    result = output(r).checkpoint()
-    ops.release(r)
-    return result
+    """One output of the import's checks."""
+    return output(_import(spark, root))
 
 
 def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +139,7 @@ def merge_cost_rows(store: TableStore, cost: DataFrame, files: DataFrame) -> Non
     earlier = table.read().join(files.select("file_id"), "file_id", "left_semi")
     dates = distinct_values(cost.select("date").unionByName(earlier.select("date")), "date")
     others = table.read(dates).join(files.select("file_id"), "file_id", "left_anti")
-    table.replace(cost.select(*COST_SCHEMA.names).unionByName(others), dates)
+    table.replace(cost.select(*others.columns).unionByName(others), dates)
     _summary_table(store).replace(ops.latest_per_key(table.read(dates)), dates)
     queue = store.read_or_empty("allocation_queue", QUEUE_SCHEMA)
     store.write("allocation_queue", ops.enqueue_dates(queue, cost.select(F.col("date_epoch").alias("date"))))
@@ -166,7 +161,6 @@ def run_import(spark: SparkSession, root: str) -> TableStore:
     store = TableStore(spark, job_folder(spark, "cost_import", root))
     r = _import(spark, root)
     store_import(store, Tables(spark, root).cost_report_line, r)
-    ops.release(r)
     return store
 
 
@@ -208,7 +202,4 @@ def account_daily_spend_per_click(spark: SparkSession, root: str) -> DataFrame:
     r = _import(spark, root)
     summary = hourly_click_summary(t.click_cost, t.click_landing, t.click_impression, t.click_revenue,
                                    t.adgroup, t.account)
-    work_dir(spark)
-    result = per_click(r["cost"], summary, t.account).checkpoint()
-    ops.release(r)
-    return result
+    return per_click(r["cost"], summary, t.account)

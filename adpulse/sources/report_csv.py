@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.session import work_dir
+
 SEPARATORS = [",", "\t", ";"]  # tie order: comma, then tab, then semicolon
 MAX_EMPTY_HEADER_CELLS = 4
 
@@ -110,19 +112,14 @@ def read_report_csv(cost_report_line: DataFrame) -> DataFrame:
 class ParsedReports:
     """Parsed lines, headers and header-keyed cells of a set of report lines.
 
-    The parsed lines and cells are persisted (memory, spilling to disk) once
-    and shared by every check and output of an import, so each line is split
-    once; the persisted data keeps its lineage, so a lost executor's blocks
-    are recomputed.
+    The parsed lines and cells are stored in the shared folder once and read by
+    every check and output of an import, so each line is split once, and plans
+    built on them stay short.
     """
 
     def __init__(self, cost_report_line: DataFrame):
-        from pyspark import StorageLevel
-        self.files = file_facts(cost_report_line)
-        self.parsed = parsed_lines(cost_report_line, self.files).persist(StorageLevel.MEMORY_AND_DISK)
-        self.headers = header_lines(self.parsed)
-        self.cells = cells_after_header(self.parsed, self.headers).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unpersist(self) -> None:
-        self.cells.unpersist()
-        self.parsed.unpersist()
+        work_dir(cost_report_line.sparkSession)
+        self.files = file_facts(cost_report_line).checkpoint()
+        parsed = parsed_lines(cost_report_line, self.files).checkpoint()
+        self.headers = header_lines(parsed).checkpoint()
+        self.cells = cells_after_header(parsed, self.headers).checkpoint()

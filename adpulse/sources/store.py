@@ -73,86 +73,3 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, version))
         return version
-
-
-class DayPartitionedTable:
-    """A table rewritten a few days at a time, on plain Parquet.
-
-    Run R writes only the days it replaces, to `{base}/run=R/day=.../`, and
-    then appends (R, replaced days, extra fields) to a small commit log; a
-    run is visible only once its commit row exists. A reader takes each day
-    from the latest committed run that replaced it (a replaced day with no
-    rows is empty). So a run costs what its days cost, not the whole table,
-    a failed run changes nothing, and no folder a reader may use is ever
-    overwritten. Only the commit log (one row per run) passes the driver.
-    """
-
-    def __init__(self, spark: SparkSession, base: str, schema, day_col: str = "day"):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.schema = schema
-        self.day_col = day_col
-        self.log = TableStore(spark, f"{self.base}/_log")
-        self._commits: list | None = None
-
-    def commits(self) -> list:
-        """Committed runs, oldest first (read once until the next write)."""
-        if self._commits is None:
-            df = self.log.read("commits")
-            self._commits = [] if df is None else sorted(df.collect(), key=lambda r: r["run"])
-        return self._commits
-
-    def next_run(self) -> int:
-        runs = [c["run"] for c in self.commits()]
-        folder = self.log._Path(self.base)
-        fs = self.log._fs
-        if fs.exists(folder):
-            for s in fs.listStatus(folder):
-                name = s.getPath().getName()
-                if name.startswith("run="):
-                    runs.append(int(name[4:]))
-        return max(runs, default=0) + 1
-
-    def read(self) -> DataFrame:
-        latest: dict = {}
-        for c in self.commits():
-            for d in c["days"]:
-                latest[d] = c["run"]
-        paths = []
-        for d, run in latest.items():
-            p = f"{self.base}/run={run}/{self.day_col}={d.isoformat()}"
-            if self.log._fs.exists(self.log._Path(p)):
-                paths.append(p)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read_day(self, day) -> DataFrame:
-        """The committed rows of one day."""
-        run = None
-        for c in self.commits():
-            if day in c["days"]:
-                run = c["run"]
-        p = f"{self.base}/run={run}/{self.day_col}={day.isoformat()}"
-        if run is None or not self.log._fs.exists(self.log._Path(p)):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(p)
-
-    def write(self, df: DataFrame, days: list, day_expr, extra: dict | None = None) -> int:
-        """Replace `days` with the rows of `df` (day of a row = `day_expr`),
-        then commit. Returns the run number."""
-        from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType
-        run = self.next_run()
-        df.withColumn(self.day_col, day_expr).write.mode("errorifexists").partitionBy(self.day_col).parquet(
-            f"{self.base}/run={run}")
-        fields = [StructField("run", LongType()), StructField("days", ArrayType(DateType()))]
-        values = [run, list(days)]
-        for k, v in (extra or {}).items():
-            fields.append(StructField(k, LongType()))
-            values.append(v)
-        previous = self.log.read("commits")
-        row = self.spark.createDataFrame([tuple(values)], StructType(fields))
-        log = row if previous is None else previous.unionByName(row, allowMissingColumns=True)
-        self.log.write("commits", log.coalesce(1))
-        self._commits = None
-        return run

@@ -44,7 +44,6 @@ class BatchImporter:
         merge_cost_rows(self.store, ops.cost_of(r["rollup"], accepted, r["resolved"]), manifest)
         for name, rows in {"quarantine": quarantined_lines(lines, manifest), "manifest": manifest}.items():
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
-        ops.release(r)
         batch.unpersist()
 
 

@@ -12,7 +12,7 @@ from adpulse.plans import funnel, spend as spend_jobs
 from adpulse.schemas import CLICK_LANDING
 from adpulse.session import work_dir
 from adpulse.sources.report_csv import split_fields
-from adpulse.sources.store import DayPartitionedTable
+from adpulse.sources.store import TableStore
 from adpulse.sources.tables import Tables
 from adpulse.streaming.click_summary import SummaryMaintainer, event_stream
 
@@ -83,12 +83,11 @@ def test_first_batch_without_clicks(spark, root):
 
 
 def test_earlier_summary_run_keeps_later_hours(spark, root):
-    schema = funnel.hourly_click_summary(spark, root).schema
-    table = DayPartitionedTable(spark, f"{work_dir(spark)}/summary-runs", schema)
+    store, tables = TableStore(spark, f"{work_dir(spark)}/summary-runs"), Tables(spark, root)
     after = F.col("hour") > funnel.DEFAULT_NOW - 14 * 3600 + 3600
-    later = funnel.refresh_summary(spark, root, table, funnel.DEFAULT_NOW - 6 * 3600).filter(after).count()
+    later = funnel.refresh_summary(store, tables, funnel.DEFAULT_NOW - 6 * 3600).filter(after).count()
     assert later
-    assert funnel.refresh_summary(spark, root, table, funnel.DEFAULT_NOW - 14 * 3600).filter(after).count() == later
+    assert funnel.refresh_summary(store, tables, funnel.DEFAULT_NOW - 14 * 3600).filter(after).count() == later
 
 
 def test_ids_do_not_depend_on_other_rows(spark):

@@ -56,18 +56,18 @@ def test_two_revenue_rows_count_twice(spark):
 
 def test_refresh_twice_keeps_old_hours_and_replaces_the_window(spark, root, tmp_path):
     from adpulse.operators.restatement import window_bounds
-    from adpulse.sources.store import DayPartitionedTable
-    schema = plans.hourly_click_summary(spark, root).schema
-    store = DayPartitionedTable(spark, str(tmp_path / "summary"), schema)
+    from adpulse.sources.store import TableStore
+    from adpulse.sources.tables import Tables
+    store, tables = TableStore(spark, str(tmp_path / "summary")), Tables(spark, root)
     first_now = 1797724800  # 2026-12-20 00:00 UTC
-    plans.refresh_summary(spark, root, store, now=first_now)
+    plans.refresh_summary(store, tables, now=first_now)
     second_now = plans.DEFAULT_NOW
     start, end = window_bounds(second_now, first_now)
     first_start, first_end = window_bounds(first_now)
-    got = plans.refresh_summary(spark, root, store, now=second_now)
+    got = plans.refresh_summary(store, tables, now=second_now)
     kept_sql = plans.hourly_summary_sql(
         f"c.created_at BETWEEN {first_start} AND {first_end} AND c.created_at - c.created_at % 3600 < {start}")
     window_sql = plans.hourly_summary_sql(f"c.created_at BETWEEN {start} AND {end}")
     assert_matches_sql(got, root, f"SELECT * FROM ({kept_sql}) UNION ALL SELECT * FROM ({window_sql})")
-    again = plans.refresh_summary(spark, root, store, now=second_now)
+    again = plans.refresh_summary(store, tables, now=second_now)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)

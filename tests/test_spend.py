@@ -131,9 +131,9 @@ def test_latest_upload_wins_in_summary(spark):
     d = dt.date(2015, 5, 1)
     old = spark.createDataFrame([(1, d, "c", "g", 1, Decimal("1"), 1, 1, None)], schema)
     new = spark.createDataFrame([(1, d, "c", "g", 2, Decimal("2"), 2, 2, None)], schema)
-    out = ops.upsert_summary(old, new).collect()
+    out = ops.latest_per_key(old.unionByName(new)).collect()
     assert [(r.file_id, r.cost) for r in out] == [(2, Decimal("2.0000"))]
-    again = ops.upsert_summary(ops.upsert_summary(old, new), new).collect()
+    again = ops.latest_per_key(new.unionByName(old).unionByName(new)).collect()
     assert [(r.file_id, r.cost) for r in again] == [(2, Decimal("2.0000"))]
 
 

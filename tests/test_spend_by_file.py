@@ -22,7 +22,6 @@ def both(request, spark):
     t = Tables(spark, root)
     got = ops.import_all(t.cost_report_line, t.adgroup, t.account)
     yield want, got
-    ops.release(got)
 
 
 def test_manifest(both):

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from adpulse.plans import spend
+from adpulse.sources.store import TableStore
 from adpulse.streaming import cost_import, state_log
 from tests.conftest import data_root
 
@@ -132,9 +133,7 @@ def test_stream_import_across_batches_and_restart(spark, tmp_path):
         if i == 1:
             cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
     cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
-    streamed = spark.read.parquet(str(tmp_path / "job" / "cost_rows")).select(
-        "file_id", "account_id", "date", "date_epoch", "campaign_name", "adgroup_name", "adgroup_id",
-        "cost", "clicks", "impressions", "qs").collect()
+    streamed = spend.stored_cost_rows(TableStore(spark, str(tmp_path / "job" / "tables"))).read().collect()
     batch = spend.import_cost_reports(spark, root).collect()
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
     manifest = spark.read.parquet(str(tmp_path / "job" / "manifest")).select("file_id").collect()
