@@ -69,5 +69,6 @@ def test_refresh_twice_keeps_old_hours_and_replaces_the_window(spark, root, tmp_
         f"c.created_at BETWEEN {first_start} AND {first_end} AND c.created_at - c.created_at % 3600 < {start}")
     window_sql = plans.hourly_summary_sql(f"c.created_at BETWEEN {start} AND {end}")
     assert_matches_sql(got, root, f"SELECT * FROM ({kept_sql}) UNION ALL SELECT * FROM ({window_sql})")
+    before = sorted(map(tuple, got.collect()), key=repr)  # read now, as the next run replaces the files
     again = plans.refresh_summary(store, tables, now=second_now)
-    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+    assert sorted(map(tuple, again.collect()), key=repr) == before
