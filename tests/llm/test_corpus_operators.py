@@ -204,6 +204,48 @@ def test_passages_of_few_short_lines_are_found(spark):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def without_shared_passages(texts, least=50):
+    """Plain version: compares every document with every earlier one, line by line.
+    Gives the lines with words that are left."""
+    lines = {n: [line for line in t.split("\n") if re.search(SPACED, line)] for n, t in texts.items()}
+    result = {}
+    for n, own in lines.items():
+        gone = set()
+        for other in (lines[m] for m in lines if m < n):
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    k = 0
+                    while i + k < len(own) and j + k < len(other) and own[i + k] == other[j + k]:
+                        k += 1
+                    if k and sum(len(re.findall(SPACED, x)) for x in own[i:i + k]) >= least:
+                        gone |= set(range(i, i + k))
+        result[n] = [x for k, x in enumerate(own) if k not in gone]
+    return result
+
+
+def test_passages_equal_a_comparison_of_all_documents(spark):
+    rng = random.Random(11)
+    lines = [sentence(n, rng.choice([1, 4, 13, 20, 60])) for n in range(12)] + [""]
+    texts = {n: "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for n in range(60)}
+    for n in range(60, 90):  # stretches of earlier texts between lines of their own
+        part = texts[rng.randrange(60)].split("\n")
+        at = rng.randrange(len(part))
+        texts[n] = "\n".join([sentence(900 + n, 5), *part[at:at + 8], "", sentence(800 + n, 30)])
+    found = line_dedup.remove_shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in found.collect()} == without_shared_passages(texts)
+
+
+def test_lines_from_several_documents_and_paragraph_breaks_stay(spark):
+    lines = [sentence(60 + n, 20) for n in range(4)]
+    passage = sentence(70, 60)
+    texts = [*lines, "\n".join(lines), passage, f"begin\n\n{passage}\n\nfinish"]
+    docs = spark.createDataFrame([(n, t, "a", "b", "c") for n, t in enumerate(texts)],
+                                 "doc_id long, text string, row string, removed string, given string")
+    found = {r.doc_id: r for r in line_dedup.remove_shared_passages(docs).collect()}
+    assert found[4].text == texts[4] and found[6].text == "begin\n\n\n\nfinish"
+    assert all((r.row, r.removed, r.given) == ("a", "b", "c") for r in found.values())
+
+
 def test_main_text_of_pages():
     # Made-up pages, one of them with unclosed elements and reader comments.
     story = "<h1>Title &amp; more</h1><p>" + sentence(1, 40) + "<br>next</p><p>Short.</p>"
