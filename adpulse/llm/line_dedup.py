@@ -119,8 +119,9 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     work_dir(docs.sparkSession)  # the chunks are kept in the shared folder
     docs = docs.drop("n_lines", "n_removed")
-    # The given columns travel in one struct, so none can clash with those made here.
-    rows = docs.select(F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"), "text", F.struct(*docs.columns).alias("given"))
+    # Other columns are numbered on the way, so none can clash with those made here.
+    given = {c: "text" if c == "text" else f"given{n}" for n, c in enumerate(docs.columns)}
+    rows = docs.select(F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"), *(F.col(c).alias(n) for c, n in given.items()))
     shared = shared_passages(docs.select("doc_id", "text"), min_words).checkpoint()
     removed = (_same_bytes(rows, shared).groupBy("row")
                .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("pos", "end")))).alias("removed")))
@@ -129,7 +130,7 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     return rows.join(removed, "row", "left").select(
-        *(text.alias(c) if c == "text" else F.col("given").getField(c).alias(c) for c in docs.columns),
+        *(text.alias(c) if c == "text" else F.col(n).alias(c) for c, n in given.items()),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 

@@ -7,7 +7,7 @@ are lined up by size, so the words taken come as near to the target as the
 number of documents does.
 
 The running sum isn't made in one task for a source: documents are counted by
-source, size class and hash of id, the counts are summed up, and positions are
+source, size class and a hash of the row, the counts are summed up, and positions are
 given inside these small groups.
 """
 
@@ -22,7 +22,8 @@ from adpulse.sources.tables import table_path
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 SEED = 20
-_GROUPS = 64  # hash groups of each source and size class
+_GROUPS = 64  # least number of hash groups of each source and size class
+_ROWS_A_GROUP = 1_000_000  # of all rows; more rows make more groups
 _CLASSES = 20  # size classes for each factor of e
 
 
@@ -60,31 +61,36 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     `copies`, how often the mix takes the row; columns of these names are replaced.
 
     A source without words has target 0 and isn't taken. The same rows give the
-    same mix on every run; repeated rows count as rows of their own.
+    same mix on every run: documents are told apart by all their columns, and
+    rows equal in all of them count as rows of their own.
     """
     work_dir(docs.sparkSession)  # the groups are kept in the shared folder
-    docs = docs.drop("source_size", "target", "copies", "_class", "_group", "_docs", "_before")
-    placed = (docs.withColumn("_class", F.floor(F.log(F.col("size") + 1.0) * _CLASSES).cast("int"))
-              .withColumn("_group", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_GROUPS)).cast("int")))
-    groups = (placed.groupBy("source", "_class", "_group")
-              .agg(F.count(F.lit(1)).alias("_docs"), F.sum("size").alias("_size")).checkpoint())
-    targets = source_targets(groups.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, max_copies)
-    earlier = (Window.partitionBy("source").orderBy("_class", "_group")
+    docs = docs.drop("source_size", "target", "copies")
+    # Other columns are numbered on the way, so none can clash with those made here.
+    given = {c: c if c in ("source", "size") else f"given{n}" for n, c in enumerate(docs.columns)}
+    n_groups = max(_GROUPS, docs.count() // _ROWS_A_GROUP)
+    placed = (docs.select(*(F.col(c).alias(n) for c, n in given.items()), F.xxhash64(F.lit(seed), *docs.columns).alias("hash"))
+              .withColumn("class", F.floor(F.log(F.col("size") + 1.0) * _CLASSES).cast("int"))
+              .withColumn("group", F.pmod("hash", F.lit(n_groups)).cast("int")))
+    groups = (placed.groupBy("source", "class", "group")
+              .agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words")).checkpoint())
+    targets = source_targets(groups.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_copies)
+    earlier = (Window.partitionBy("source").orderBy("class", "group")
                .rowsBetween(Window.unboundedPreceding, -1))
-    plan = groups.withColumn("_before", F.coalesce(F.sum("_docs").over(earlier), F.lit(0))).alias("g").join(
+    plan = groups.withColumn("docs_before", F.coalesce(F.sum("docs").over(earlier), F.lit(0))).alias("g").join(
         targets.alias("t"), F.col("g.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("g.source").alias("_source"), F.col("_class").alias("_c"), F.col("_group").alias("_g"),
-        "_before", "source_size", "target")
-    inside = Window.partitionBy("source", "_class", "_group").orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    rows = placed.withColumn("_row", F.row_number().over(inside)).join(
-        plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_c"))
-        & (F.col("_group") == F.col("_g")))
+        F.col("g.source").alias("plan_source"), F.col("class").alias("plan_class"), F.col("group").alias("plan_group"),
+        "docs_before", "source_size", "target")
+    inside = Window.partitionBy("source", "class", "group").orderBy("size", "hash")
+    rows = placed.withColumn("nth", F.row_number().over(inside)).join(
+        plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("class") == F.col("plan_class"))
+        & (F.col("group") == F.col("plan_group")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # In steps of 1/1024, so that sums of whole copies are exact.
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) / 1024
-    position = F.col("_before") + F.col("_row")
+    position = F.col("docs_before") + F.col("nth")
     copies = F.floor(position * expected + offset) - F.floor((position - 1) * expected + offset)
-    return rows.withColumn("copies", copies.cast("int")).select(*docs.columns, "source_size", "target", "copies")
+    return rows.select(*(F.col(n).alias(c) for c, n in given.items()), "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

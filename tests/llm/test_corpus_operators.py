@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -104,7 +105,7 @@ def test_mix_meets_shared_targets(spark, odd, empty):
     assert mixing.mix_sources(empty.withColumn("size", words)).count() == 0
 
 
-@pytest.mark.parametrize("block", [1000, 2])
+@pytest.mark.parametrize("block", [10**6, 20])
 def test_benchmark_passages_are_found(spark, odd, empty, block, monkeypatch):
     monkeypatch.setattr(decontamination.benchmark_blocks, "__defaults__", (block,))
     items = [(1, sentence(50, 30)), (2, "One"), (3, "Two, three"), (4, None), (5, "?"), (6, sentence(51, 10)), (None, sentence(52, 12))]
@@ -130,6 +131,42 @@ def test_benchmark_passages_are_found(spark, odd, empty, block, monkeypatch):
     assert decontamination.find_matches(empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_longest_matches_and_repeated_words():
+    rng = random.Random(5)
+    items = [" ".join(rng.choices("ab", k=40)), sentence(1, 60), "a", " ".join("ab" * 9), ""]
+    texts = [" ".join(rng.choices("ab", k=70)), "x " + items[1][:200] + " y " + items[1], "", "a " * 30, items[3]]
+    block = decontamination.prepare_benchmark(list(range(5)), items)
+    found = [row for part in text_arrays.slices(pa.array(texts)) for row in decontamination._matches(part, block)]
+    for text, row in zip(texts, found, strict=True):
+        words, expected = text.split(), {}
+        for n, item in enumerate(map(str.split, items)):
+            before = 0
+            for w in range(len(item)):
+                longest = max((next((k for k in range(len(item) - w) if words[p + k:p + k + 1] != item[w + k:w + k + 1]), len(item) - w)
+                               for p in range(len(words))), default=0)
+                if longest >= min(10, len(item)) and before != longest + 1:
+                    expected[str(n), w] = longest
+                before = longest
+        assert {(m["item_id"], m["item_word"]): m["length"] for m in row["matches"]} == expected
+        for m in row["matches"]:
+            assert words[m["word"]:][:m["length"]] == items[int(m["item_id"])].split()[m["item_word"]:][:m["length"]]
+    same = "la " * 100_000
+    began = time.monotonic()
+    part = next(text_arrays.slices(pa.array([same])))
+    [row] = decontamination._matches(part, decontamination.prepare_benchmark([1], [same]))
+    assert row["n_hit"] == 100_000 and [m["length"] for m in row["matches"]] == [100_000]
+    assert time.monotonic() - began < 60
+
+
+def test_columns_named_like_inner_ones_survive(spark):
+    names = ["given0", "given1", "hash", "class", "group", "nth", "docs_before", "row", "removed", "block0"]
+    docs = spark.createDataFrame([(n, "one two", "s", 2, *names) for n in (1, None, None)],
+                                 "doc_id long, text string, source string, size long, " + ", ".join(f"`{n}` string" for n in names))
+    benchmark = spark.createDataFrame([(1, "two")], "item_id long, text string")
+    for out in (mixing.mix_sources(docs), line_dedup.remove_shared_passages(docs), decontamination.find_matches(docs, benchmark)):
+        assert [[row[n] for n in names] for row in out.collect()] == [names] * 3
+
+
 def labelled(words, n):
     """Texts of random words; every third has one of `words`."""
     return [(k, sentence(k + 1000, 30) + (" " + words[k % len(words)] + "ish" if k % 3 == 0 else ""), int(k % 3 == 0))
@@ -242,7 +279,7 @@ def test_lines_from_several_documents_and_paragraph_breaks_stay(spark):
     docs = spark.createDataFrame([(n, t, "a", "b", "c") for n, t in enumerate(texts)],
                                  "doc_id long, text string, row string, removed string, given string")
     found = {r.doc_id: r for r in line_dedup.remove_shared_passages(docs).collect()}
-    assert found[4].text == texts[4] and found[6].text == "begin\n\n\n\nfinish"
+    assert found[4].text == texts[4] and found[6].text == "begin\n\n\nfinish"
     assert all((r.row, r.removed, r.given) == ("a", "b", "c") for r in found.values())
 
 
