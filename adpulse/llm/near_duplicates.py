@@ -12,10 +12,12 @@ then with all that are still in another group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
@@ -27,6 +29,7 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # two documents 0.8 alike share no band once in 14,000 times
 CENTRES = 4
+_MAP_WORDS = 32  # of 64 bits, in a document's bitmap of runs
 _COORDINATES = BANDS * ROWS
 _SKETCH = pa.struct([("content", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))])
 
@@ -143,6 +146,24 @@ def _list_regions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.list_(pa.int64()))
 
 
+def _mark_regions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Per text a bitmap in which each unit of region sets one bit."""
+    for column in columns:
+        rows = []
+        for texts in slices(column):
+            regions, owners = _regions(texts)
+            marks = np.zeros((len(texts), 64 * _MAP_WORDS), bool)
+            marks[owners, regions % np.uint64(64 * _MAP_WORDS)] = True
+            rows += np.packbits(marks, axis=1).view(np.int64).tolist()
+        yield pa.array(rows, pa.list_(pa.int64()))
+
+
+def _only_in(one: str, other: str) -> Column:
+    """Bits set in the first bitmap alone: so many runs, at least, only it has."""
+    return reduce(add, (F.bit_count(F.get(one, F.lit(n)).bitwiseAND(F.bitwise_not(F.get(other, F.lit(n)))))
+                        for n in range(_MAP_WORDS)))
+
+
 def shareable_runs(texts: DataFrame) -> DataFrame:
     """(doc_id, size, common): the size of each document's bag of runs, and how
     much of it occurs in any other document of `texts` (doc_id, text)."""
@@ -160,7 +181,8 @@ def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFram
 
     A pair inside a group could link nothing new. Pairs that can't be `similarity`
     alike are left out too: two texts share at most what each has in common with
-    any other, so an altered copy with many runs of its own needs no comparison.
+    any other, so an altered copy with many runs of its own needs no comparison,
+    and bitmaps of their runs tell how many of them, at least, the other lacks.
     """
     rows = (shared.select("doc_id", "band").join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
@@ -169,14 +191,22 @@ def pairs_across_groups(shared: DataFrame, groups: DataFrame, compared: DataFram
                .filter("groups > 1").select("band", F.col("most.root").alias("largest")))
     rows = rows.join(largest, "band").checkpoint()
     runs = shareable_runs(texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
-    rows = rows.join(runs.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "doc_id").checkpoint()
+    runs = runs.filter(F.col("common") >= similarity * F.col("size") - 1e-6).checkpoint()
+    marked = texts.join(runs, "doc_id").select(
+        "doc_id", "size", "common", F.arrow_udf(_mark_regions, "array<long>")("text").alias("map"))
+    rows = rows.join(marked, "doc_id").checkpoint()
     outside = rows.filter("root != largest").select(
-        "band", *(F.col(name).alias(f"{name}_x") for name in ("doc_id", "root", "size", "common")))
+        "band", *(F.col(name).alias(f"{name}_x") for name in ("doc_id", "root", "size", "common", "map")))
     turned = F.col("doc_id_x") > F.col("doc_id")
-    most = F.least("common", "common_x")
-    alike = most >= similarity * (F.col("size") + F.col("size_x") - most) - 1e-6
+
+    def alike(most: Column) -> Column:
+        """Whether texts that share `most` runs are similar enough."""
+        return most >= similarity * (F.col("size") + F.col("size_x") - most) - 1e-6
+
+    possible = alike(F.least("common", "common_x")) & alike(
+        F.least(F.col("size") - _only_in("map", "map_x"), F.col("size_x") - _only_in("map_x", "map")))
     return (outside.join(rows, "band")
-            .filter((F.col("root_x") != F.col("root")) & ((F.col("root") == F.col("largest")) | ~turned) & alike)
+            .filter((F.col("root_x") != F.col("root")) & ((F.col("root") == F.col("largest")) | ~turned) & possible)
             .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b"),
                     F.when(turned, F.col("root")).otherwise(F.col("root_x")).alias("root_a"),
                     F.when(turned, F.col("root_x")).otherwise(F.col("root")).alias("root_b"))
