@@ -79,7 +79,7 @@ def prepare_outbox(message: DataFrame, brand_settings: DataFrame) -> DataFrame:
     references decoded. Unknown brands give no rows; brand names match exactly.
     """
     settings = brand_settings.select("brand", "sender").dropDuplicates(["brand"])
-    known = message.join(F.broadcast(settings), "brand")
+    known = message.join(settings, "brand")
     email = known.select("id", F.lit("email").alias("channel"), F.col("address").alias("recipient"),
                          "sender", html_line_breaks(F.col("body")).alias("body"))
     sms = known.filter(F.col("phone").isNotNull()).select(

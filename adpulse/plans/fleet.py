@@ -349,7 +349,7 @@ FROM device
 
 # --- device table changes ----------------------------------------------------------
 
-def _write_device_version(spark: SparkSession, root: str, job: str, device: DataFrame) -> DataFrame:
+def write_device_version(spark: SparkSession, root: str, job: str, device: DataFrame) -> DataFrame:
     """Write a new version of the device table in the job's shared folder and
     return it as stored."""
     from adpulse.session import job_folder
@@ -361,20 +361,18 @@ def _write_device_version(spark: SparkSession, root: str, job: str, device: Data
 
 def apply_patches(spark: SparkSession, root: str) -> DataFrame:
     """Sets each device's state from its latest observed state event (NULL
-    included), writes the new device table version and returns which
-    devices changed."""
+    included), writes the new device table version with a flag for changed
+    devices and returns states and flags."""
     from adpulse.operators.changes import apply_patches as patch, latest_state_changes
     t = Tables(spark, root)
     patched = patch(t.device, latest_state_changes(t.device_event))
-    stored = _write_device_version(spark, root, "device_patches", patched.drop("patched"))
-    flags = patched.select("id", "patched")
-    return stored.select("id", "state").join(flags, "id")
+    return write_device_version(spark, root, "device_patches", patched).select("id", "state", "patched")
 
 
 def accept_ip_changes(spark: SparkSession, root: str) -> DataFrame:
     """Accepts the new IP of every device showing IP Changed."""
     from adpulse.operators.changes import accept_ip_changes as accept
-    stored = _write_device_version(spark, root, "device_ip_changes", accept(Tables(spark, root).device))
+    stored = write_device_version(spark, root, "device_ip_changes", accept(Tables(spark, root).device))
     return stored.select("id", "ip_activated", "lead_ip_address", "date_ip_changed")
 
 
@@ -384,7 +382,7 @@ def rekey_devices(spark: SparkSession, root: str, mapping: DataFrame) -> DataFra
     returns id, status, state, cost, identity ids and lead of every device."""
     from adpulse.operators.changes import device_keys, rekey_devices as rekey
     result = rekey(Tables(spark, root).device, mapping)
-    stored = _write_device_version(spark, root, "device_rekey", result["device"])
+    stored = write_device_version(spark, root, "device_rekey", result["device"])
     return device_keys(stored)
 
 

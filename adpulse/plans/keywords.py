@@ -46,10 +46,11 @@ def replace_weight_sets(spark: SparkSession, root: str) -> DataFrame:
     known = wt.known_keywords(t.click_summary_revkw)
     if (stored := store.read("keywords")) is not None:
         known = known.unionByName(stored.select("keyword_id", "keyword")).distinct()
-    submitted = wt.encode_keywords(wt.normalized_rows(t.weight_submission), known)
+    replayed = wt.replay(t.weight_submission, store=True)
+    submitted = wt.encode_keywords(replayed["rows"], known)
     store.write("keywords", known.unionByName(submitted.select("keyword_id", "keyword")).distinct())
-    store.write("weight_history", wt.weight_history(t.weight_submission))
-    store.write("weight_sets", wt.replace_weight_sets(t.weight_submission))
+    store.write("weight_history", replayed["history"])
+    store.write("weight_sets", replayed["current"])
     return store.read("weight_sets")
 
 
