@@ -73,14 +73,14 @@ def test_stream_summary_over_many_batches_and_a_restart(spark, tmp_path):
             if i == 1:
                 break
     folder = str(tmp_path / "job")
-    click_summary.run_click_summary_stream(spark, str(src), folder)
+    click_summary.run_click_summary_stream(spark, str(src), folder, max_files=1)
     for n, t in tables.items():
         rows = t.to_pylist()
         if n != "click_cost":
             rows = rows[::-1]
         size = len(rows) // parts + 1
         pq.write_table(pa.Table.from_pylist(rows[2 * size:], schema=t.schema), src / f"{n}.parquet" / "part-2.parquet")
-    got = click_summary.run_click_summary_stream(spark, str(src), folder)
+    got = click_summary.run_click_summary_stream(spark, str(src), folder, max_files=1)
     cols, want = duckdb_rows(root, funnel.HOURLY_CLICK_SUMMARY_SQL)
     assert got.columns == cols
     assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
@@ -105,10 +105,10 @@ def test_stream_state_log_across_batches_and_restart(spark, tmp_path):
     src = str(tmp_path / "src")
     _split(events, f"{src}/device_event.parquet", 4, 2)
     folder = str(tmp_path / "job")
-    state_log.run_state_log(spark, src, folder)
+    state_log.run_state_log(spark, src, folder, max_files=1)
     _split(events, f"{src}/device_event.parquet", 4, 4)
     got = sorted((r.event_id, r.vpn_id, r.state, r.prev_state)
-                 for r in state_log.run_state_log(spark, src, folder).collect())
+                 for r in state_log.run_state_log(spark, src, folder, max_files=1).collect())
     assert got == sequential_state_log(events.to_pylist())
 
 
@@ -131,10 +131,38 @@ def test_stream_import_across_batches_and_restart(spark, tmp_path):
         rows = [r for f in chunk for r in by_file[f]]
         pq.write_table(pa.Table.from_pylist(rows, schema=lines.schema), f"{src}/cost_report_line.parquet/part-{i}.parquet")
         if i == 1:
-            cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
-    cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"))
+            cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"), max_files=1)
+    cost_import.run_cost_import_stream(spark, src, str(tmp_path / "job"), max_files=1)
     streamed = spend.stored_cost_rows(TableStore(spark, str(tmp_path / "job" / "tables"))).read().collect()
     batch = spend.import_cost_reports(spark, root).collect()
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
     manifest = spark.read.parquet(str(tmp_path / "job" / "manifest")).select("file_id").collect()
     assert sorted(r.file_id for r in manifest) == files
+
+
+def _arrive(spark, src, name, *files):
+    """Store each list of rows (column -> value, others null) as a Parquet file of table `name`."""
+    from adpulse.schemas import TABLES
+    schema = TABLES[name]
+    for rows in files:
+        values = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+
+
+def _batches(folder):
+    import os
+    return [n for n in os.listdir(f"{folder}/checkpoint/commits") if not n.startswith(".")]
+
+
+def test_summary_takes_a_backlog_in_one_batch(spark, tmp_path):
+    from adpulse.streaming import click_summary
+    src, folder = str(tmp_path / "src"), str(tmp_path / "job")
+    clicks = [{"id": i, "created_at": 1790812800 + i, "status": 1, "potential_click": 1, "adgroup_id": 1, "typetag_id": 1,
+               "device_type": "m", "template_id": 1, "landing_template_id": 1, "parked_id": 1} for i in range(3)]
+    _arrive(spark, src, "click_cost", *[[c] for c in clicks])
+    _arrive(spark, src, "click_landing", [{"click_cost_id": 2}], [{"click_cost_id": 0}])
+    for name in ["click_impression", "click_revenue", "adgroup", "account"]:
+        _arrive(spark, src, name, [])
+    rows = click_summary.run_click_summary_stream(spark, src, folder).collect()
+    assert [(r.potential_clicks, r.clicks_landing) for r in rows] == [(3, 2)]
+    assert len(_batches(folder)) == 1
