@@ -47,7 +47,7 @@ class BatchImporter:
         batch.unpersist()
 
 
-def run_cost_import_stream(spark: SparkSession, root: str, folder: str, max_files: int = 1) -> BatchImporter:
+def run_cost_import_stream(spark: SparkSession, root: str, folder: str, max_files: int | None = None) -> BatchImporter:
     """Consumes all available report lines under `root` with the streaming import."""
     t = Tables(spark, root)
     importer = BatchImporter(spark, folder, t.adgroup, t.account)

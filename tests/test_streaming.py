@@ -166,3 +166,17 @@ def test_summary_takes_a_backlog_in_one_batch(spark, tmp_path):
     rows = click_summary.run_click_summary_stream(spark, src, folder).collect()
     assert [(r.potential_clicks, r.clicks_landing) for r in rows] == [(3, 2)]
     assert len(_batches(folder)) == 1
+
+
+def test_import_takes_a_backlog_in_one_batch(spark, tmp_path):
+    """An upload whose lines were stored in two files is judged as a whole. Its text is made up for the test."""
+    src, folder = str(tmp_path / "src"), str(tmp_path / "job")
+    texts = ["Day,Campaign,Ad group,Cost", "2026-10-13,c,a,1.5", "2026-10-14,c,a,2.5"]
+    lines = [{"file_id": 1, "line_no": i + 1, "text": text, "account_id": 5, "account_type": "adwords", "date_format": "Y-m-d"}
+             for i, text in enumerate(texts)]
+    _arrive(spark, src, "cost_report_line", lines[:2], lines[2:])
+    for name in ["adgroup", "account"]:
+        _arrive(spark, src, name, [])
+    rows = spend.stored_cost_rows(cost_import.run_cost_import_stream(spark, src, folder).store).read().collect()
+    assert sorted((str(r.date), float(r.cost)) for r in rows) == [("2026-10-13", 1.5), ("2026-10-14", 2.5)]
+    assert len(_batches(folder)) == 1
