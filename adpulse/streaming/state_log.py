@@ -92,7 +92,7 @@ class StateLogger:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log).select(*LOG_COLUMNS)
 
 
-def run_state_log(spark: SparkSession, root: str, folder: str, max_files: int = 1) -> DataFrame:
+def run_state_log(spark: SparkSession, root: str, folder: str, max_files: int | None = None) -> DataFrame:
     """Streams device_event under `root` into a log table in `folder` until all
     available input is consumed; restarts resume from the checkpoint. Returns the log table."""
     logger = StateLogger(spark, folder)

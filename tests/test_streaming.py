@@ -180,3 +180,31 @@ def test_import_takes_a_backlog_in_one_batch(spark, tmp_path):
     rows = spend.stored_cost_rows(cost_import.run_cost_import_stream(spark, src, folder).store).read().collect()
     assert sorted((str(r.date), float(r.cost)) for r in rows) == [("2026-10-13", 1.5), ("2026-10-14", 2.5)]
     assert len(_batches(folder)) == 1
+
+
+def test_state_log_takes_a_backlog_in_id_order(spark, tmp_path):
+    """Files that arrived together may hold a device's events in any order."""
+    import datetime as dt
+    src, folder = str(tmp_path / "src"), str(tmp_path / "job")
+    events = [{"id": i, "vpn_id": 7, "kind": "state", "state": s, "created_at": dt.datetime(2026, 10, i)}
+              for i, s in enumerate(["Ready", "Lost", "Ready"], 1)]
+    _arrive(spark, src, "device_event", [events[2]], [events[0]], [events[1]])
+    got = sorted((r.event_id, r.state, r.prev_state) for r in state_log.run_state_log(spark, src, folder).collect())
+    assert got == [(1, "Ready", None), (2, "Lost", "Ready"), (3, "Ready", "Lost")]
+    assert len(_batches(folder)) == 1
+
+
+def test_repeated_dimension_is_not_broadcast_by_the_size_of_one_copy(spark, tmp_path):
+    from adpulse.operators.joins import join_dimension
+    spark.range(20_000).selectExpr("id AS device", "sha2(string(id), 256) AS name").write.parquet(str(tmp_path / "devices"))
+    devices = spark.read.parquet(str(tmp_path / "devices"))  # under 2 MB, its 16 copies over 20 MB
+    facts = spark.range(100).selectExpr("id AS event", "id % 7 AS device")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4MB")
+    try:
+        joined = join_dimension(facts, devices, ["device"], ["event"])
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.filter("name = sha2(string(device), 256)").count() == 100
+    finally:
+        spark.conf.set(name, before)
