@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.schemas import SUMMARY_KEYS
@@ -71,12 +71,12 @@ def late_revenue_outside_window(click_cost: DataFrame, click_revenue: DataFrame)
 def upsert_by_key(stored: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every batch row, plus stored rows whose keys (compared null-safe) match
     no batch row. Measures of matched keys are replaced, never added; stored
-    rows are never deleted. Applying a batch twice changes nothing."""
-    keys = keys or SUMMARY_KEYS
-    b = batch.select(*stored.columns)
-    cond = None
-    for k in keys:
-        c = stored[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    kept = stored.join(b, cond, "left_anti")
-    return kept.unionByName(b)
+    rows are never deleted. Applying a batch twice changes nothing.
+
+    Both sides are read once: rows of equal keys meet in a window, which treats
+    nulls as equal, and those of the batch win.
+    """
+    rows = stored.withColumn("_fresh", F.lit(False)).unionByName(
+        batch.select(*stored.columns).withColumn("_fresh", F.lit(True)))
+    replaced = F.max("_fresh").over(Window.partitionBy(*(keys or SUMMARY_KEYS)))
+    return rows.withColumn("_replaced", replaced).filter(F.col("_fresh") | ~F.col("_replaced")).select(*stored.columns)

@@ -72,3 +72,12 @@ def test_refresh_twice_keeps_old_hours_and_replaces_the_window(spark, root, tmp_
     before = sorted(map(tuple, got.collect()), key=repr)  # read now, as the next run replaces the files
     again = plans.refresh_summary(store, tables, now=second_now)
     assert sorted(map(tuple, again.collect()), key=repr) == before
+
+
+def test_upsert_reads_each_side_once(spark):
+    from adpulse.operators.restatement import upsert_by_key
+    stored = spark.createDataFrame([(1, None, 10), (1, "a", 11), (2, "a", 12)], "hour long, host string, clicks long")
+    batch = spark.createDataFrame([(1, None, 20), (3, "a", 21)], "hour long, host string, clicks long")
+    merged = upsert_by_key(stored, batch, ["hour", "host"])
+    assert sorted(map(tuple, merged.collect()), key=repr) == [(1, "a", 11), (1, None, 20), (2, "a", 12), (3, "a", 21)]
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 2
