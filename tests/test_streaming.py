@@ -204,7 +204,7 @@ def test_repeated_dimension_is_not_broadcast_by_the_size_of_one_copy(spark, tmp_
     spark.conf.set(name, "4MB")
     try:
         joined = join_dimension(facts, devices, ["device"], ["event"])
-        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
         assert joined.filter("name = sha2(string(device), 256)").count() == 100
     finally:
         spark.conf.set(name, before)
