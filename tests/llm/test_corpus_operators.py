@@ -447,3 +447,16 @@ def test_comments_and_forms_around_articles():
     page = f"<body>{{}}<article><h1>Title</h1><p>{sentence(1, 60)}</p>{comment}</article>{{}}</body>"
     want = f"Title\n\n{sentence(1, 60)}"
     assert html_text.main_text(page.format("", "")) == html_text.main_text(page.format("<form>", "</form>")) == want
+
+
+def test_scoring_quality_takes_bounded_memory():
+    """Arrays are made for a megabyte of text at a time, however large the batch."""
+    import tracemalloc
+    texts = pa.array([" ".join(f"w{(i * 31 + k) % 5000}" for k in range(400)) for i in range(4000)])
+    model = quality.QualityModel(np.zeros(quality.SLOTS, np.float32), 1.0, 0.0)
+    tracemalloc.start()
+    try:
+        quality._measured(texts, model)
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    finally:
+        tracemalloc.stop()
