@@ -14,7 +14,10 @@ least room remains.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -23,9 +26,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from adpulse.session import work_dir
 from adpulse.sources.tables import table_path
@@ -34,41 +39,64 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 _CACHE_SIZE = 500_000
-_LONGEST_KEPT = 64  # bytes
+_LONGEST_KEPT = 64  # characters
 _ID_BYTES = 4
-_WORDS_AT_ONCE = 1000
-_MARK = b"|"
+# The rules of a vocabulary that ignores case and cuts words into runs of letters, single digits and runs of signs.
+_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+# The same cut for lower-case words of printable ASCII and Western European letters, which NFC leaves as they are.
+_PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_OTHER_SIGN = "[^!-~À-ÖØ-öø-ÿ]"
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
 class _WordIds(dict):
-    """Ids of a word as little-endian 32-bit integers. Forgets all once full, and
-    never keeps long words."""
+    """Ids of parts of words as little-endian 32-bit integers, found when first
+    asked for. Forgets all once full, and never keeps long parts.
+
+    Letters, digits and signs of a word are parts of their own, in lower case, so
+    a word is not encoded anew for each way to write it. Where the vocabulary may
+    not cut a word like that, the whole word is one part.
+    """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.encoder = Tokenizer.from_str(tokenizer)
-        self.mark_ids = self.encode(_MARK)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoder.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.encode(word).tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are new, many at a time with a mark between them;
-        a mark is one token, which no word without it has."""
-        if len(self) > _CACHE_SIZE:
-            self.clear()
-        new = [w for w in words - self.keys() if len(w) <= _LONGEST_KEPT and _MARK not in w] if len(self.mark_ids) == 1 else []
-        for at in range(0, len(new), _WORDS_AT_ONCE):
-            group = new[at:at + _WORDS_AT_ONCE]
-            ids = self.encode(b" ".join(part for word in group for part in (word, _MARK)))
-            ends = np.flatnonzero(ids == self.mark_ids[0]).tolist()
-            data = ids.tobytes()
-            for word, begin, end in zip(group, [0, *(e + 1 for e in ends[:-1])], ends, strict=True):
-                self[word] = data[begin * _ID_BYTES:end * _ID_BYTES]
+        self.model = self.encoder.model
+        self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        rules = json.loads(tokenizer)
+        added = rules["added_tokens"]
+        cuts = ((rules["normalizer"], rules["pre_tokenizer"]) == (_NORMALIZER, _PRE_TOKENIZER)
+                and not any(token["normalized"] for token in added))
+        whole = "|".join([_OTHER_SIGN, *(re.escape(token["content"]) for token in added)])
+        self.is_whole = re.compile(whole if cuts else "").search  # an empty pattern is in any word
+
+    def __missing__(self, part: str) -> bytes:
+        if self.is_whole(part):
+            ids = self.encoder.encode(part, add_special_tokens=False).ids
+        else:
+            letters = part if part.isascii() else self.byte_letters(part)[0][0]
+            ids = [token.id for token in self.model.tokenize(letters)]
+        data = struct.pack(f"<{len(ids)}I", *ids)
+        if len(part) <= _LONGEST_KEPT:
+            if len(self) >= _CACHE_SIZE:
+                self.clear()
+            self[part] = data
+        return data
+
+    def of_word(self, word: str) -> bytes:
+        return self[word] if self.is_whole(word) else b"".join(map(self.__getitem__, _PART.findall(word.lower())))
+
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Every different word is looked up once."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.values.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self.of_word, different), pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
 
 
 @cache
@@ -97,10 +125,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         ids = _word_ids(shared.value)
         for batch in batches:
             rows, owners = [], []
-            texts = [(text or b"").split() for text in batch["text"].cast(pa.binary()).to_pylist()]
-            ids.learn(set().union(*texts))
-            for row, words in enumerate(texts):
-                data = b"".join(map(ids.__getitem__, words)) + end
+            for row, tokens in enumerate(ids.of_texts(batch["text"])):
+                data = tokens.as_py() + end
                 for piece, at in enumerate(range(0, len(data), step)):
                     part = data[at:at + step]
                     rows.append((piece, at // _ID_BYTES, len(part) // _ID_BYTES, zlib.crc32(part), part if with_ids else b""))

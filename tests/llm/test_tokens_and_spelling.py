@@ -1,10 +1,12 @@
 """Packing, token alignment and spelling variants against plain versions, on rows made up here."""
 
 import hashlib
+import json
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,28 @@ def test_packing_of_an_empty_table(spark, docs):
     assert packing.pack(packing.token_pieces(docs.limit(0), WORD_FILE)).columns[-2:] == ["sequence_id", "offset"]
 
 
+def test_a_word_is_encoded_once_for_all_its_spellings():
+    ids = packing._word_ids(Path(WORD_FILE).read_text(encoding="utf-8"))
+    ids.clear()
+    ids.of_texts(pa.array(["Straße, STRAßE. straße", None, "(Straße) 2straße"]))
+    assert sorted(ids) == sorted(["straße", ",", ".", "(", ")", "2"])
+
+
+@pytest.mark.parametrize("lower_case", [True, False])
+def test_ids_of_texts_are_those_of_the_library(lower_case):
+    rules = json.loads(Path(WORD_FILE).read_text(encoding="utf-8"))
+    if not lower_case:
+        rules["normalizer"]["normalizers"].pop()
+    vocabulary, rng = json.dumps(rules), random.Random(1)
+    signs = [*map(chr, range(1, 0x180)), *"aAsStTlL''!!09  \n" * 20, "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0301", "’", "Σ", "日", "🙂"]
+    texts = [None, "", " ", *("".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(3000))]
+    encoder = Tokenizer.from_str(vocabulary)
+    want = [np.array(encoder.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    ids = packing._word_ids(vocabulary)
+    assert ids.of_texts(pa.array(texts)).to_pylist() == want
+    assert ids.of_texts(pa.array(texts)[1000:]).to_pylist() == want[1000:]
+
+
 # --- alignment
 
 def plain_groups(text, encoder, model):
